@@ -19,10 +19,12 @@ for t in ("app_log_lines", "articles", "app_channels", "watch_terms"):
 cur = con.execute(sql)
 cols = [d[0] for d in cur.description]
 def conv(v):
-    if isinstance(v, (datetime.datetime, datetime.date)):
-        if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
         return v.isoformat(sep=" ")
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, decimal.Decimal):
         return float(v)
     return v

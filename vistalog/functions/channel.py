@@ -19,6 +19,24 @@ _JSON_ARRAY_TEXT = "^[ \\t\\n\\r]*\\[[\\s\\S]*\\][ \\t\\n\\r]*\\z"
 _JSON_OBJECT_TEXT = "^[ \\t\\n\\r]*\\{[\\s\\S]*\\}[ \\t\\n\\r]*\\z"
 
 
+def json_value_sql(text: str) -> str:
+    """SQL text of :func:`json_value` for the SQL expression ``text``."""
+    parsed = f"try_parse_json({text})"
+    return (
+        f"CASE WHEN try_variant_get({parsed}, '$', 'array<variant>') IS NOT NULL "
+        f"THEN CASE WHEN {text} RLIKE r'{_JSON_ARRAY_TEXT}' THEN {parsed} END "
+        f"WHEN try_variant_get({parsed}, '$', 'map<string,variant>') IS NOT NULL "
+        f"THEN CASE WHEN {text} RLIKE r'{_JSON_OBJECT_TEXT}' THEN {parsed} END "
+        f"ELSE {parsed} END"
+    )
+
+
+def channel_sql(position: str) -> str:
+    """SQL text of :func:`channel_of_position` for the SQL expression ``position``."""
+    arr = f"try_variant_get({json_value_sql(position)}, '$', 'array<variant>')"
+    return f"CASE WHEN size({arr}) = 3 THEN CAST(get({arr}, 1) AS STRING) ELSE '' END"
+
+
 def json_value(text: Column) -> Column:
     """Parsed variant of ``text``; NULL for anything but one valid JSON value."""
     parsed = F.try_parse_json(text)

@@ -43,18 +43,46 @@ def key_pattern(key: str) -> str:
     return "(?:^|\\t)" + quote_regex(key) + ":([^\\t]*)"
 
 
+def sql_literal(text: str) -> str:
+    """``text`` as a raw Spark SQL string literal (no escape processing)."""
+    if "'" in text:
+        raise ValueError(f"cannot write {text!r} as a raw SQL literal")
+    return "r'" + text + "'"
+
+
+def first_sql(key: str, line: str = "value") -> str:
+    """SQL text of :func:`first_value` over the column named ``line``."""
+    return f"regexp_extract(`{line}`, {sql_literal(key_pattern(key))}, 1)"
+
+
+def all_sql(key: str, line: str = "value") -> str:
+    """SQL text of :func:`all_values` over the column named ``line``."""
+    return f"regexp_extract_all(`{line}`, {sql_literal(key_pattern(key))}, 1)"
+
+
+def last_sql(key: str, line: str = "value") -> str:
+    """SQL text of :func:`last_value` over the column named ``line``."""
+    return f"try_element_at({all_sql(key, line)}, -1)"
+
+
 def first_value(line: Column | str, key: str) -> Column:
     """Value of the first token of ``key``, or ``''`` when there is none."""
-    return F.regexp_extract(_col(line), key_pattern(key), 1)
+    if isinstance(line, str):
+        return F.expr(first_sql(key, line))
+    return F.regexp_extract(line, key_pattern(key), 1)
 
 
 def all_values(line: Column | str, key: str) -> Column:
     """Array of the values of every token of ``key``, in line order."""
-    return F.regexp_extract_all(_col(line), F.lit(key_pattern(key)), F.lit(1))
+    if isinstance(line, str):
+        return F.expr(all_sql(key, line))
+    return F.regexp_extract_all(line, F.lit(key_pattern(key)), F.lit(1))
 
 
 def last_value(line: Column | str, key: str) -> Column:
     """Value of the last token of ``key``, or NULL when there is none."""
+    if isinstance(line, str):
+        return F.expr(last_sql(key, line))
     return F.try_element_at(all_values(line, key), F.lit(-1))
 
 
@@ -63,19 +91,21 @@ def has_key(line: Column | str, key: str) -> Column:
     return _col(line).rlike(key_pattern(key))
 
 
+def outside_pattern(key: str, allowed: list[str]) -> str:
+    """Regex matching a token of ``key`` whose value is not exactly in ``allowed``."""
+    if ":" in key or TAB in key:
+        raise ValueError(f"attribute key {key!r} cannot contain ':' or TAB")
+    alternatives = "|".join(quote_regex(v) for v in allowed) if allowed else "(?!)"
+    return "(?:^|\\t)" + quote_regex(key) + ":(?!(?:" + alternatives + ")(?:\\t|\\z))"
+
+
 def any_value_outside(line: Column | str, key: str, allowed: list[str]) -> Column:
     """True when some token of ``key`` has a value not exactly in ``allowed``.
 
     Uses ``\\z`` rather than ``$`` so that a trailing carriage return stays part
     of the value.
     """
-    if ":" in key or TAB in key:
-        raise ValueError(f"attribute key {key!r} cannot contain ':' or TAB")
-    alternatives = "|".join(quote_regex(v) for v in allowed) if allowed else "(?!)"
-    pattern = (
-        "(?:^|\\t)" + quote_regex(key) + ":(?!(?:" + alternatives + ")(?:\\t|\\z))"
-    )
-    return _col(line).rlike(pattern)
+    return _col(line).rlike(outside_pattern(key, allowed))
 
 
 def tokens(line: Column | str) -> Column:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.kv import TAB, any_value_outside, server_time
+from vistalog.functions.kv import TAB, any_value_outside, outside_pattern, server_time, sql_literal
 
 DEFAULT_LOG_TYPE = "app.api.click"
 DEFAULT_CLIENT_IDS = ("3", "4")
@@ -65,6 +65,23 @@ def passes_gate(
     return result
 
 
+def gate_sql(
+    day: str,
+    log_type: str = DEFAULT_LOG_TYPE,
+    client_ids: Sequence[str] = DEFAULT_CLIENT_IDS,
+    line: str = "value",
+) -> str:
+    """SQL text of :func:`passes_gate` for the SQL expression ``day``."""
+    head = f"split(`{line}`, '\\t', 4)"
+    t0 = f"substring_index(`{line}`, '\\t', 1)"
+    outside = sql_literal(outside_pattern("client_id", list(client_ids)))
+    return (
+        f"(size({head}) >= 3 AND lower(get({head}, 2)) = {sql_literal(log_type)} "
+        f"AND length({t0}) >= 10 AND substring({t0}, 1, 10) = {day} "
+        f"AND NOT (`{line}` RLIKE {outside}))"
+    )
+
+
 def gate_daily_events(
     lines: DataFrame,
     report_date: str,
@@ -73,10 +90,10 @@ def gate_daily_events(
     column: str = "value",
 ) -> DataFrame:
     """Keep the lines of ``report_date`` that pass the gate; rows stay unchanged."""
-    line = F.col(column)
-    # startswith is a cheap prefilter that the scan can evaluate early.
+    # startswith is a cheap prefilter that is evaluated first.
+    day = sql_literal(report_date)
     return lines.filter(
-        line.startswith(report_date) & passes_gate(line, F.lit(report_date), log_type, client_ids)
+        F.expr(f"startswith(`{column}`, {day}) AND {gate_sql(day, log_type, client_ids, column)}")
     )
 
 
@@ -92,12 +109,10 @@ def gate_each_day(
     Adds ``event_date``.  ``dates`` becomes a hash-set membership test, so a
     long backfill range costs the same per line as a single day.
     """
-    line = F.col(column)
-    day = F.substring(server_time(line), 1, 10)
+    day_list = ", ".join(sql_literal(d) for d in dates)
     return (
-        lines.withColumn("event_date", day)
-        .filter(F.col("event_date").isin(list(dates)))
-        .filter(passes_gate(line, F.col("event_date"), log_type, client_ids))
+        lines.withColumn("event_date", F.expr(f"substring(substring_index(`{column}`, '\\t', 1), 1, 10)"))
+        .filter(F.expr(f"event_date IN ({day_list}) AND {gate_sql('event_date', log_type, client_ids, column)}"))
     )
 
 

@@ -28,14 +28,14 @@ metric does not use.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.channel import channel as channel_expr
-from vistalog.functions.kv import first_value, last_value
+from vistalog.functions.channel import channel_sql
+from vistalog.functions.kv import first_sql, last_sql, sql_literal
 from vistalog.operators.gate import (
     DEFAULT_CLIENT_IDS,
     DEFAULT_LOG_TYPE,
@@ -68,47 +68,41 @@ INTEGER_TEXT = "^-?[0-9]+\\z"
 
 @dataclass(frozen=True)
 class Metric:
-    """One report metric.
-
-    ``value`` builds the ``dim_value`` column from the projected events (None
-    writes NULL); ``condition`` further restricts the lines; ``visitor``
-    builds the column whose distinct values give ``uv`` (None: no uv);
-    ``amount`` builds the summed ``total`` (None: no total); ``fixed`` lists
-    the ``dim_value`` groups written even when no line falls in them.
+    """One report metric, with its expressions written as Spark SQL.
+
+    ``value`` gives the ``dim_value`` (None writes NULL); ``condition``
+    further restricts the lines; ``visitor`` gives the column whose distinct
+    values make ``uv`` (None: no uv); ``amount`` gives the summed ``total``
+    (None: no total); ``fixed`` lists the ``dim_value`` groups written even
+    when no line falls in them.  Expressions refer to the projected event
+    columns (``action``, ``mid``, ``channel``, ``reported_channel`` and the
+    keys of :data:`REPORT_KEYS`).
     """
 
     metric: str
     action: str
     dimension: str | None = None
-    value: Callable[[], Column] | None = None
-    condition: Callable[[], Column] | None = None
-    visitor: Callable[[], Column] | None = None
-    amount: Callable[[], Column] | None = None
+    value: str | None = None
+    condition: str | None = None
+    visitor: str | None = None
+    amount: str | None = None
     fixed: tuple[str | None, ...] = field(default_factory=tuple)
 
 
-def _c(name: str) -> Callable[[], Column]:
-    return lambda: F.col(name)
-
-
 def _flag_metric(key: str) -> Metric:
     # Lines with exactly '1' or '0'; other values count in neither bucket.
     return Metric(
         metric="live_numbers",
         action="live_numbers",
         dimension=key,
-        value=_c(key),
-        condition=lambda: F.col(key).isin("1", "0"),
+        value=key,
+        condition=f"{key} IN ('1', '0')",
         fixed=("1", "0"),
     )
 
 
-def _non_empty(key: str) -> Callable[[], Column]:
-    return lambda: F.col(key) != F.lit("")
-
-
 def _single_action(action: str) -> Metric:
-    return Metric(metric=action, action=action, visitor=_c("mid"), fixed=(None,))
+    return Metric(metric=action, action=action, visitor="mid", fixed=(None,))
 
 
 def _channel_metric(action: str) -> Metric:
@@ -117,9 +111,9 @@ def _channel_metric(action: str) -> Metric:
         metric="app_channel_switch",
         action=action,
         dimension=action,
-        value=_c("channel"),
-        condition=lambda: F.col("reported_channel").isNotNull() & (F.col("mid") != F.lit("")),
-        visitor=_c("mid"),
+        value="channel",
+        condition="reported_channel IS NOT NULL AND mid <> ''",
+        visitor="mid",
     )
 
 
@@ -128,17 +122,14 @@ def _bubble_metric(key: str) -> Metric:
         metric="bubble_click",
         action="bubble_click",
         dimension=key,
-        value=_c(key),
-        condition=_non_empty(key),
-        visitor=_c("mid"),
+        value=key,
+        condition=f"{key} <> ''",
+        visitor="mid",
     )
 
 
-def _duration_amount() -> Column:
-    # Base-10 integers that fit 64 bits add to the total; other text adds nothing.
-    d = F.col("duration")
-    return F.when(d.rlike(INTEGER_TEXT), d.try_cast("long"))
-
+# Base-10 integers that fit 64 bits add to the total; other text adds nothing.
+_DURATION_AMOUNT = f"CASE WHEN duration RLIKE r'{INTEGER_TEXT}' THEN try_cast(duration AS BIGINT) END"
 
 # The report's metrics, in the order they are written.
 REPORT_METRICS: tuple[Metric, ...] = (
@@ -146,10 +137,10 @@ REPORT_METRICS: tuple[Metric, ...] = (
         metric="live_numbers",
         action="live_numbers",
         dimension="topic_tag",
-        value=lambda: F.when(F.col("topic_tag") != F.lit(""), F.lit("1")).otherwise(F.lit("0")),
+        value="CASE WHEN topic_tag <> '' THEN '1' ELSE '0' END",
         fixed=("1", "0"),
     ),
-    Metric(metric="live_numbers", action="live_numbers", dimension="type", value=_c("type")),
+    Metric(metric="live_numbers", action="live_numbers", dimension="type", value="type"),
     _flag_metric("with_gps"),
     _flag_metric("with_cover"),
     _flag_metric("anti_shake"),
@@ -162,30 +153,20 @@ REPORT_METRICS: tuple[Metric, ...] = (
     Metric(
         metric="live_share",
         action="live_share",
-        value=_c("status"),
-        condition=lambda: F.col("status").isin("1", "0"),
-        visitor=_c("mid"),
+        value="status",
+        condition="status IN ('1', '0')",
+        visitor="mid",
         fixed=("1", "0"),
     ),
     _single_action("live_at"),
-    Metric(
-        metric="live_with_beauty",
-        action="live_with_beauty",
-        value=_c("beauty"),
-        condition=_non_empty("beauty"),
-    ),
+    Metric(metric="live_with_beauty", action="live_with_beauty", value="beauty", condition="beauty <> ''"),
 )
 
 # Metrics the report defines but leaves switched off unless asked for.
 EXTRA_METRICS: tuple[Metric, ...] = (
-    Metric(metric="app_tab_click", action="app_tab_click", value=_c("pid")),
+    Metric(metric="app_tab_click", action="app_tab_click", value="pid"),
     _single_action("live_room"),
-    Metric(
-        metric="live_duration",
-        action="live_duration",
-        value=_c("init_module"),
-        amount=_duration_amount,
-    ),
+    Metric(metric="live_duration", action="live_duration", value="init_module", amount=_DURATION_AMOUNT),
     _channel_metric("view"),
 )
 
@@ -197,9 +178,8 @@ def reported_channels(channels: DataFrame, max_broadcast: int = MAX_BROADCAST_CH
     """Distinct reported channel ids as ``reported_channel``, hinted for broadcast
     when their number is at most ``max_broadcast``."""
     reported = (
-        channels.filter(F.col("reported") == F.lit(True))
+        channels.filter("reported = true AND channel_id IS NOT NULL")
         .select(F.col("channel_id").alias("reported_channel"))
-        .filter(F.col("reported_channel").isNotNull())
         .distinct()
     )
     if reported.count() <= max_broadcast:
@@ -214,92 +194,85 @@ def project_events(gated: DataFrame, channels: DataFrame | None, keys: Sequence[
     With a channel list, ``channel`` is decoded only for view and click lines
     and ``reported_channel`` is non-NULL when it is a reported channel.
     """
-    line = F.col("value")
-    cols = [F.col("report_date"), last_value(line, "action").alias("action")]
-    cols += [first_value(line, k).alias(k) for k in keys]
-    events = gated.select(*cols, line.alias("_line"))
+    cols = ["report_date", f"{last_sql('action')} AS action"] + [f"{first_sql(k)} AS {k}" for k in keys]
     if channels is None:
-        return events.drop("_line").withColumn("channel", F.lit(None).cast("string")).withColumn(
-            "reported_channel", F.lit(None).cast("string")
-        )
-    events = events.withColumn(
-        "channel",
-        F.when(F.col("action").isin("click", "view"), channel_expr(F.col("_line"))),
-    ).drop("_line")
+        return gated.selectExpr(*cols, "CAST(NULL AS STRING) AS channel", "CAST(NULL AS STRING) AS reported_channel")
+    position = first_sql("channel_position")
+    events = gated.selectExpr(*cols, f"{position} AS _position").selectExpr(
+        "*", f"CASE WHEN action IN ('click', 'view') THEN {channel_sql('_position')} END AS channel"
+    ).drop("_position")
     return events.join(reported_channels(channels), F.col("channel") == F.col("reported_channel"), "left")
 
 
-def _emit(index: int, m: Metric) -> Column:
-    cond = F.col("action") == F.lit(m.action)
-    if m.condition is not None:
-        cond = cond & F.coalesce(m.condition(), F.lit(False))
-    value = m.value() if m.value is not None else F.lit(None)
-    visitor = m.visitor() if m.visitor is not None else F.lit(None)
-    amount = m.amount() if m.amount is not None else F.lit(None)
-    return F.when(
-        cond,
-        F.struct(
-            F.lit(index).alias("section"),
-            value.cast("string").alias("dim_value"),
-            visitor.cast("string").alias("visitor"),
-            amount.cast("long").alias("amount"),
-            F.lit(1).cast("long").alias("w"),
-        ),
-    )
-
+def _q(v: str | None) -> str:
+    return "CAST(NULL AS STRING)" if v is None else sql_literal(v)
 
-def _section_literal(metrics: Sequence[Metric], attr: str) -> Column:
-    """CASE on ``section`` giving each metric's ``attr`` (metric/dimension)."""
-    expr = None
-    for i, m in enumerate(metrics):
-        v = getattr(m, attr)
-        lit = F.lit(v).cast("string")
-        expr = F.when(F.col("section") == i, lit) if expr is None else expr.when(F.col("section") == i, lit)
-    return expr
 
-
-def _section_flag(metrics: Sequence[Metric], pred: Callable[[Metric], bool]) -> Column:
-    ids = [i for i, m in enumerate(metrics) if pred(m)]
-    return F.col("section").isin(ids) if ids else F.lit(False)
+def _emit_sql(index: int, m: Metric) -> str:
+    cond = f"action = {sql_literal(m.action)}"
+    if m.condition is not None:
+        cond += f" AND coalesce({m.condition}, false)"
+    value = f"CAST({m.value} AS STRING)" if m.value is not None else "CAST(NULL AS STRING)"
+    visitor = f"CAST({m.visitor} AS STRING)" if m.visitor is not None else "CAST(NULL AS STRING)"
+    amount = f"CAST({m.amount} AS BIGINT)" if m.amount is not None else "CAST(NULL AS BIGINT)"
+    return (
+        f"CASE WHEN {cond} THEN named_struct('section', {index}, 'dim_value', {value}, "
+        f"'visitor', {visitor}, 'amount', {amount}, 'w', CAST(1 AS BIGINT)) END"
+    )
 
 
 def _fixed_rows(events: DataFrame, metrics: Sequence[Metric], dates: Sequence[str]) -> DataFrame:
     """One weight-0 row per (date, always-present group), built from parameters."""
-    structs = [
-        F.struct(F.lit(i).alias("section"), F.lit(v).cast("string").alias("dim_value"))
-        for i, m in enumerate(metrics)
-        for v in m.fixed
+    groups = [
+        f"named_struct('section', {i}, 'dim_value', {_q(v)})" for i, m in enumerate(metrics) for v in m.fixed
     ]
-    session = events.sparkSession
-    base = session.range(1).select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("report_date"))
-    if structs:
-        groups = base.select("report_date", F.inline(F.array(*structs)))
+    days = ", ".join(sql_literal(d) for d in dates)
+    base = events.sparkSession.range(1).selectExpr(f"explode(array({days})) AS report_date")
+    if groups:
+        rows = base.selectExpr("report_date", f"inline(array({', '.join(groups)}))")
     else:
-        groups = base.filter(F.lit(False)).select(
-            "report_date",
-            F.lit(None).cast("int").alias("section"),
-            F.lit(None).cast("string").alias("dim_value"),
+        rows = base.filter("false").selectExpr(
+            "report_date", "CAST(NULL AS INT) AS section", "CAST(NULL AS STRING) AS dim_value"
         )
-    return groups.select(
+    return rows.selectExpr(
         "report_date",
         "section",
         "dim_value",
-        F.lit(None).cast("string").alias("visitor"),
-        F.lit(None).cast("long").alias("amount"),
-        F.lit(0).cast("long").alias("w"),
+        "CAST(NULL AS STRING) AS visitor",
+        "CAST(NULL AS BIGINT) AS amount",
+        "CAST(0 AS BIGINT) AS w",
     )
 
 
+def _case_on_section(metrics: Sequence[Metric], attr: str) -> str:
+    whens = " ".join(f"WHEN {i} THEN {_q(getattr(m, attr))}" for i, m in enumerate(metrics))
+    return f"CASE section {whens} END"
+
+
+def _sections_where(metrics: Sequence[Metric], pred) -> str:
+    ids = [str(i) for i, m in enumerate(metrics) if pred(m)]
+    return f"section IN ({', '.join(ids)})" if ids else "false"
+
+
+def _slot_sql(metrics: Sequence[Metric]) -> str:
+    whens = []
+    for i, m in enumerate(metrics):
+        for s, v in enumerate(m.fixed):
+            test = "dim_value IS NULL" if v is None else f"dim_value = {sql_literal(v)}"
+            whens.append(f"WHEN section = {i} AND {test} THEN {s}")
+    return f"CAST(CASE {' '.join(whens)} END AS INT)" if whens else "CAST(NULL AS INT)"
+
+
 def aggregate_metrics(events: DataFrame, metrics: Sequence[Metric], dates: Sequence[str]) -> DataFrame:
     """Report rows of ``metrics`` for each date in ``dates`` from projected events.
 
     Adds ``section`` (metric position) and ``slot`` (position of a fixed
     bucket, NULL for data-driven groups) for writing rows in order.
     """
-    actions = sorted({m.action for m in metrics})
-    emitted = events.filter(F.col("action").isin(actions)).select(
-        "report_date",
-        F.inline(F.array_compact(F.array(*[_emit(i, m) for i, m in enumerate(metrics)]))),
+    actions = ", ".join(sql_literal(a) for a in sorted({m.action for m in metrics}))
+    emits = ", ".join(_emit_sql(i, m) for i, m in enumerate(metrics))
+    emitted = events.filter(f"action IN ({actions})").selectExpr(
+        "report_date", f"inline(array_compact(array({emits})))"
     )
     rows = emitted.unionByName(_fixed_rows(events, metrics, dates))
     grouped = rows.groupBy("report_date", "section", "dim_value").agg(
@@ -307,24 +280,16 @@ def aggregate_metrics(events: DataFrame, metrics: Sequence[Metric], dates: Seque
         F.count_distinct("visitor").alias("uv"),
         F.sum("amount").alias("total"),
     )
-    slot = None
-    for i, m in enumerate(metrics):
-        for s, v in enumerate(m.fixed):
-            test = (F.col("section") == i) & (
-                F.col("dim_value").isNull() if v is None else (F.col("dim_value") == F.lit(v))
-            )
-            slot = F.when(test, F.lit(s)) if slot is None else slot.when(test, F.lit(s))
-    slot_col = slot if slot is not None else F.lit(None)
-    return grouped.select(
+    return grouped.selectExpr(
         "report_date",
-        _section_literal(metrics, "metric").alias("metric"),
-        _section_literal(metrics, "dimension").alias("dimension"),
+        f"{_case_on_section(metrics, 'metric')} AS metric",
+        f"{_case_on_section(metrics, 'dimension')} AS dimension",
         "dim_value",
-        F.col("pv").cast("long").alias("pv"),
-        F.when(_section_flag(metrics, lambda m: m.visitor is not None), F.col("uv")).cast("long").alias("uv"),
-        F.when(_section_flag(metrics, lambda m: m.amount is not None), F.col("total")).cast("long").alias("total"),
+        "CAST(pv AS BIGINT) AS pv",
+        f"CAST(CASE WHEN {_sections_where(metrics, lambda m: m.visitor is not None)} THEN uv END AS BIGINT) AS uv",
+        f"CAST(CASE WHEN {_sections_where(metrics, lambda m: m.amount is not None)} THEN total END AS BIGINT) AS total",
         "section",
-        slot_col.cast("int").alias("slot"),
+        f"{_slot_sql(metrics)} AS slot",
     )
 
 

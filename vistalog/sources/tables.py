@@ -43,9 +43,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing a log line is CPU work; an input stored as a few large row groups
+    would otherwise be parsed by a few tasks.  Inputs already split into at
+    least as many partitions as there are cores -- the normal case for a big
+    log folder -- are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     """The collected log lines: ``value``, ``log_file``, ``arrived_at``."""
-    return read_table(spark, root, "app_log_lines")
+    return spread(read_table(spark, root, "app_log_lines"))
 
 
 def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -78,7 +78,7 @@ def gated_events(days: Sequence[str], keys: Sequence[str], with_channel: bool =
     return (
         "WITH "
         + PARSED_LINES
-        + ",\nev AS (\n  SELECT substr(toks[1], 1, 10) AS event_date, value, toks, "
+        + ",\nev AS (\n  SELECT substr(toks[1], 1, 10) AS event_date, value, toks, arrived_at, "
         + f"{last_sql('action')} AS action, "
         + ", ".join(cols)
         + f"\n  FROM kv WHERE {gate_sql(days)}\n)"

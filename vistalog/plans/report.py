@@ -263,18 +263,24 @@ def _slot_sql(metrics: Sequence[Metric]) -> str:
     return f"CAST(CASE {' '.join(whens)} END AS INT)" if whens else "CAST(NULL AS INT)"
 
 
-def aggregate_metrics(events: DataFrame, metrics: Sequence[Metric], dates: Sequence[str]) -> DataFrame:
-    """Report rows of ``metrics`` for each date in ``dates`` from projected events.
-
-    Adds ``section`` (metric position) and ``slot`` (position of a fixed
-    bucket, NULL for data-driven groups) for writing rows in order.
-    """
+def emit_metric_rows(events: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Each projected event as its metric rows: ``report_date, section, dim_value,
+    visitor, amount, w`` (at most a handful per event)."""
     actions = ", ".join(sql_literal(a) for a in sorted({m.action for m in metrics}))
     emits = ", ".join(_emit_sql(i, m) for i, m in enumerate(metrics))
-    emitted = events.filter(f"action IN ({actions})").selectExpr(
+    return events.filter(f"action IN ({actions})").selectExpr(
         "report_date", f"inline(array_compact(array({emits})))"
     )
-    rows = emitted.unionByName(_fixed_rows(events, metrics, dates))
+
+
+def finalize_metric_rows(rows: DataFrame, metrics: Sequence[Metric], dates: Sequence[str]) -> DataFrame:
+    """Report rows from metric rows (raw, or pre-summed per visitor).
+
+    Adds the always-present groups of every date, then groups once.  Adds
+    ``section`` (metric position) and ``slot`` (position of a fixed bucket,
+    NULL for data-driven groups) for writing rows in order.
+    """
+    rows = rows.unionByName(_fixed_rows(rows, metrics, dates))
     grouped = rows.groupBy("report_date", "section", "dim_value").agg(
         F.sum("w").alias("pv"),
         F.count_distinct("visitor").alias("uv"),
@@ -293,6 +299,11 @@ def aggregate_metrics(events: DataFrame, metrics: Sequence[Metric], dates: Seque
     )
 
 
+def aggregate_metrics(events: DataFrame, metrics: Sequence[Metric], dates: Sequence[str]) -> DataFrame:
+    """Report rows of ``metrics`` for each date in ``dates`` from projected events."""
+    return finalize_metric_rows(emit_metric_rows(events, metrics), metrics, dates)
+
+
 def _needs_channels(metrics: Sequence[Metric]) -> bool:
     return any(m.metric == "app_channel_switch" for m in metrics)
 

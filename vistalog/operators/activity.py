@@ -8,9 +8,11 @@ empty ``mid`` stays ``''`` and counts as one visitor.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from vistalog.operators.gate import DEFAULT_CLIENT_IDS, DEFAULT_LOG_TYPE, gate_e
 
 DIGITS = "^[0-9]+\\z"
 
+# The per-task summary code runs in Python workers; ship it with the task so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def gated_activity(
     lines: DataFrame,

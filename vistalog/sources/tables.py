@@ -92,7 +92,7 @@ def read_articles(
     df = reader.load(path)
     if columns is not None:
         df = df.select(*columns)
-    return df
+    return spread(df)
 
 
 def read_articles_table(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -50,6 +50,11 @@ def sql_literal(text: str) -> str:
     return "r'" + text + "'"
 
 
+def sql_string(text: str) -> str:
+    """``text`` as an ordinary Spark SQL string literal, escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def first_sql(key: str, line: str = "value") -> str:
     """SQL text of :func:`first_value` over the column named ``line``."""
     return f"regexp_extract(`{line}`, {sql_literal(key_pattern(key))}, 1)"

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from vistalog.functions.channel import json_value
 from vistalog.functions.dates import epoch_millis_text_to_timestamp, format_epoch_millis
-from vistalog.functions.kv import first_value
+from vistalog.functions.kv import first_value, sql_string
 
 TEXT_FIELDS = ("title", "summary", "content")
 ARTICLE_COLUMNS = ("_id", "gid", "source", "news_source", "title", "summary", "content", "update_time", "streams")
@@ -33,15 +33,15 @@ def watch_list(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int,
     return [(int(r.term_id), r.pattern) for r in terms.select("term_id", "pattern").orderBy("term_id").collect()]
 
 
-def _hit_structs(terms: Sequence[tuple[int, str]], fields: Sequence[str]) -> list[Column]:
-    return [
-        F.when(
-            F.col(f).rlike(pattern),
-            F.struct(F.lit(f).alias("field"), F.lit(tid).cast("long").alias("term_id"), F.lit(pattern).alias("pattern")),
-        )
+def _hits_sql(terms: Sequence[tuple[int, str]], fields: Sequence[str]) -> str:
+    """One ``CASE`` per (field, term) giving the hit struct or NULL, as SQL text."""
+    cases = [
+        f"CASE WHEN `{f}` RLIKE {sql_string(pattern)} THEN named_struct('field', {sql_string(f)}, "
+        f"'term_id', CAST({int(tid)} AS BIGINT), 'pattern', {sql_string(pattern)}) END"
         for f in fields
         for tid, pattern in terms
     ]
+    return f"inline(array_compact(array({', '.join(cases)})))"
 
 
 def keyword_hits(
@@ -57,20 +57,19 @@ def keyword_hits(
     source.
     """
     picked = docs if sources is None else docs.filter(F.col("source").isin(list(sources)))
-    return picked.select(
-        "gid", "source", F.inline(F.array_compact(F.array(*_hit_structs(terms, fields))))
-    ).select("field", "term_id", "pattern", "gid", "source")
+    return picked.selectExpr("gid", "source", _hits_sql(terms, fields)).select(
+        "field", "term_id", "pattern", "gid", "source"
+    )
 
 
 def keyword_any(
     docs: DataFrame, terms: Sequence[tuple[int, str]], source: str, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
     """Documents of ``source`` matching any (field, term) pair, each once."""
-    cond = F.lit(False)
-    for f in fields:
-        for _, pattern in terms:
-            cond = cond | F.coalesce(F.col(f).rlike(pattern), F.lit(False))
-    return docs.filter((F.col("source") == F.lit(source)) & cond).select("_id", "gid", "source")
+    any_hit = " OR ".join(
+        f"coalesce(`{f}` RLIKE {sql_string(pattern)}, false)" for f in fields for _, pattern in terms
+    ) or "false"
+    return docs.filter(F.col("source") == F.lit(source)).filter(F.expr(any_hit)).select("_id", "gid", "source")
 
 
 def keyword_hit_counts(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.kv import event_date, first_value, last_value, log_type, server_time
+from vistalog.functions.kv import event_date, first_sql, last_sql, log_type, server_time
 
 # Attribute keys the log table gets a column for.
 LOG_TABLE_KEYS = (
@@ -55,12 +55,11 @@ def parse_log_table(
         event_date(line).alias("event_date"),
         log_type(line).alias("log_type"),
     ]
-    for k in keys:
-        if k in LAST_WINS:
-            cols.append(F.coalesce(last_value(line, k), F.lit("")).alias(k))
-        else:
-            cols.append(first_value(line, k).alias(k))
-    return lines.select(*cols)
+    exprs = [
+        f"coalesce({last_sql(k, column)}, '') AS `{k}`" if k in LAST_WINS else f"{first_sql(k, column)} AS `{k}`"
+        for k in keys
+    ]
+    return lines.select(*cols, *[F.expr(e) for e in exprs])
 
 
 def write_log_table(table: DataFrame, out_dir: str, mode: str = "append") -> None:

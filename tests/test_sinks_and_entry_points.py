@@ -135,3 +135,31 @@ def test_write_log_lines_keeps_lines(spark, scratch):
     back = spark.read.option("lineSep", "\n").text(out)
     assert sorted(r.value for r in back.collect()) == sorted(golden.LINES)
     assert back.filter(F.col("value").contains("\t")).count() > 0
+
+
+def test_multi_extract_entry_point_writes_one_folder_per_set(spark, scratch):
+    src = os.path.join(scratch, "logs", "a.log")
+    _write_lines(src, golden.LINES)
+    out = os.path.join(scratch, "multi")
+    cli.main(["multi-extract", src, out, "clicks=action:click,mid:u1", "empty_gid=gid:"])
+    assert sorted(_read_folder(os.path.join(out, "extract=clicks"))) == sorted(golden.numbers("12 13"))
+    assert _read_folder(os.path.join(out, "extract=empty_gid")) == golden.numbers("14")
+
+
+def test_quarantine_entry_point_splits_lines(spark, scratch):
+    # Made-up rows: one clean line and one of each malformed kind.
+    rows = [
+        ("2025-06-18 10:00:00\t-\tapp.api.click\taction:view", "f1"),
+        ("action:view\tmid:u1", "f1"),
+        ("2025-6-18 10:00:00\t-\tapp.api.click\taction:view", "f2"),
+        ("2025-06-18 10:00:00\t-\tapp.api.click\tmid:u1", "f2"),
+    ]
+    table = os.path.join(scratch, "table")
+    spark.createDataFrame(rows, "value string, log_file string").withColumn(
+        "arrived_at", F.current_timestamp()
+    ).write.parquet(table)
+    q, c = os.path.join(scratch, "q"), os.path.join(scratch, "c")
+    cli.main(["quarantine", table, q, c])
+    reasons = sorted(r.reason for r in spark.read.parquet(q).collect())
+    assert reasons == ["bad_time", "few_tokens", "no_action"]
+    assert [r.value for r in spark.read.parquet(c).collect()] == [rows[0][0]]

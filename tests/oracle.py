@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB, in its own process, and compare with Spark."""
+"""Run DuckDB SQL in DuckDB, in its own process, and compare with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Article jobs on the sf0.01 tables against their reference SQL."""
+"""Article jobs on the sf0.01 tables against their DuckDB SQL."""
 
 from __future__ import annotations
 

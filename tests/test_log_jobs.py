@@ -1,4 +1,4 @@
-"""Extract, audit and activity jobs on the sf0.01 tables against reference SQL."""
+"""Extract, audit and activity jobs on the sf0.01 tables against DuckDB SQL."""
 
 from __future__ import annotations
 

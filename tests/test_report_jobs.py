@@ -1,4 +1,4 @@
-"""Report jobs on the sf0.01 tables against their reference SQL."""
+"""Report jobs on the sf0.01 tables against their DuckDB SQL."""
 
 from __future__ import annotations
 

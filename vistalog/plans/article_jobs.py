@@ -91,7 +91,7 @@ def top_viewed_articles_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.top_viewed_articles(_view_click_events(spark, root), snapshot)
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- DuckDB SQL
 
 
 def _terms_cte() -> str:

@@ -202,7 +202,7 @@ def approx_distinct_gids_per_channel_job(spark: SparkSession, root: str) -> Data
     return activity.approx_distinct_gids_per_channel(_events(spark, root, ("mid", "gid"), with_channel=True))
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- DuckDB SQL
 
 _D = [REPORT_DAY]
 _SPAN = date_range(SPAN_START, SPAN_END)

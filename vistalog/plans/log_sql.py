@@ -1,6 +1,6 @@
-"""Building blocks of the DuckDB reference SQL for the log jobs.
+"""Building blocks of the DuckDB DuckDB SQL for the log jobs.
 
-The reference SQL restates a job's result in a second, independent way: it
+The DuckDB SQL restates a job's result in a second, independent way: it
 splits each line into tokens and ``key:value`` pairs with list functions
 instead of the regular expressions the Spark jobs use, so a parsing mistake
 in either shows up as a difference.  The SQL reads the tables as views named

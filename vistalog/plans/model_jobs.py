@@ -1,6 +1,6 @@
 """Model jobs over a table folder: share failures, daily forecasts, bot scores.
 
-Their results are estimates, so they have no reference SQL; the tests check
+Their results are estimates, so they have no DuckDB SQL; the tests check
 held-out accuracy and recovery of known patterns instead.
 """
 

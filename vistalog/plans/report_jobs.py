@@ -239,7 +239,7 @@ def run_report_backfill(
     return todo
 
 
-# --------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------- DuckDB SQL
 
 _REPORT_KEYS = (
     "mid", "topic_tag", "type", "with_gps", "with_cover", "anti_shake", "bubble_type",
@@ -320,7 +320,7 @@ _EXTRA = ["tab", "room", "duration", "channel_view"]
 
 
 def report_sql(days: Sequence[str], sections: Sequence[str], columns: Sequence[str]) -> str:
-    """Reference SQL for the chosen report sections over ``days``."""
+    """DuckDB SQL for the chosen report sections over ``days``."""
     parts = [p for s in sections for p in _SECTIONS[s]]
     body = "\nUNION ALL\n".join(parts)
     return (

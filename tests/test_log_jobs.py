@@ -19,7 +19,7 @@ NAMES = [
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_duckdb_sql(spark, sf001, name):
     job = getattr(lj, f"{name}_job")
     sql = getattr(lj, f"{name.upper()}_SQL")
     assert_same(job(spark, sf001), sf001, sql)

@@ -27,5 +27,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, job, sql):
+def test_job_matches_duckdb_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)

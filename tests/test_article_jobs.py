@@ -11,6 +11,7 @@ NAMES = [
     "keyword_hit_export", "keyword_any_match", "keyword_hit_counts", "explode_stream_urls",
     "stream_host_counts", "normalize_update_times", "article_daily_updates", "article_snapshot_upsert",
     "article_duplicate_documents", "orphan_gid_audit", "engagement_by_article_source", "top_viewed_articles",
+    "near_duplicate_article_clusters",
 ]
 
 
@@ -92,3 +93,31 @@ def test_snapshot_merge_is_order_and_batch_independent(spark):
     merged = merge_snapshot(first, spark.createDataFrame(rows[:3], cols))
     again = merge_snapshot(merged, spark.createDataFrame(rows, cols))
     assert sorted(again.collect()) == whole
+
+
+def test_near_duplicate_clusters_chain_copies_and_short_texts(spark):
+    # Made-up article bodies built from numbered words.
+    base = [f"w{i}" for i in range(40)]
+
+    def body(words):
+        return " ".join(words)
+
+    a = base
+    b = base[:-1] + ["x1"]  # one word changed at the end: Jaccard 35/37
+    c = b[:-2] + ["x2", "x3"]  # two more changed relative to b
+    far = [f"z{i}" for i in range(40)]
+    rows = [
+        ("g1", body(a)),
+        ("g2", body(b)),
+        ("g3", body(c)),
+        ("g4", body(far)),
+        ("g5", "  only four words here  "),
+        ("g6", None),
+    ] + [(f"k{i}", body(far)) for i in range(5)]
+    docs = spark.createDataFrame(rows, "gid string, content string")
+    from vistalog.operators.near_duplicates import near_duplicate_clusters
+
+    got = {r.gid: (r.cluster_id, r.cluster_size) for r in near_duplicate_clusters(docs).collect()}
+    assert got["g1"] == got["g2"] == got["g3"] == ("g1", 3)
+    assert got["g4"] == ("g4", 6) and all(got[f"k{i}"] == ("g4", 6) for i in range(5))
+    assert "g5" not in got and "g6" not in got

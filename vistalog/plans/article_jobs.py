@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vistalog.functions.dates import date_range
 from vistalog.operators import activity, articles
+from vistalog.operators.near_duplicates import near_duplicate_clusters
 from vistalog.plans.log_sql import PARSED_LINES, first_sql, gated_events, in_list
 from vistalog.plans.report_jobs import SPAN_END, SPAN_START
 from vistalog.sources.sinks import write_keyword_hits
@@ -77,6 +78,12 @@ def orphan_gid_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.orphan_gid_audit(read_log_lines(spark, root), read_articles_table(spark, root, ("gid",)))
 
 
+def near_duplicate_article_clusters_job(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """Clusters of current articles whose bodies are near copies (5-word shingles)."""
+    snapshot = articles.latest_versions(read_articles_table(spark, root))
+    return near_duplicate_clusters(snapshot.select("gid", "content"), threshold)
+
+
 def _view_click_events(spark, root):
     return activity.gated_activity(read_log_lines(spark, root), date_range(SPAN_START, SPAN_END), ("mid", "gid"))
 
@@ -215,3 +222,26 @@ r AS (SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY pv DESC, gid
 SELECT r.event_date, CAST(r.rank AS INTEGER) AS rank, r.gid, r.pv, s.title
 FROM r LEFT JOIN snapshot s ON s.gid = r.gid WHERE r.rank <= 10"""
 )
+
+NEAR_DUPLICATE_ARTICLE_CLUSTERS_SQL = (
+    "WITH RECURSIVE "
+    + _RANKED
+    + """,
+sets AS (
+  SELECT gid, list_distinct(list_transform(range(1, len(w) - 3), lambda i: array_to_string(w[i:i + 4], ' '))) AS sh
+  FROM (SELECT gid, regexp_extract_all(content, '\\S+') AS w FROM snapshot)
+  WHERE len(w) >= 5
+),
+links AS (
+  SELECT a.gid AS a, b.gid AS b FROM sets a JOIN sets b ON a.gid < b.gid
+  WHERE 10 * len(list_intersect(a.sh, b.sh)) >= 7 * (len(a.sh) + len(b.sh) - len(list_intersect(a.sh, b.sh)))
+),
+edges AS (SELECT a, b FROM links UNION ALL SELECT b, a FROM links),
+reach(gid, lab) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT e.b, r.lab FROM reach r JOIN edges e ON e.a = r.gid
+),
+comp AS (SELECT gid, min(lab) AS cluster_id FROM reach GROUP BY gid)
+SELECT gid, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp"""
+)

@@ -181,11 +181,7 @@ def matches_conditions(line: Column | str, conditions: list[str]) -> Column:
     result = F.lit(True)
     for key, wanted in parsed:
         if TAB in key:
-            result = result & F.lit(False)
-            continue
-        # A key containing a colon can never be the text before a token's
-        # first colon, so such a condition matches nothing.
-        if ":" in key:
+            # A key with a TAB spans two tokens and can match no token.
             result = result & F.lit(False)
             continue
         result = result & F.coalesce(last_value(line, key) == F.lit(wanted), F.lit(False))

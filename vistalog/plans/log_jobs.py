@@ -26,7 +26,7 @@ from vistalog.plans.log_sql import (
 )
 from vistalog.plans.report import reported_channels
 from vistalog.plans.report_jobs import REPORT_DAY, SPAN_END, SPAN_START
-from vistalog.sources.tables import read_channels, read_log_lines
+from vistalog.sources.tables import read_channels, read_log_lines, read_table
 
 KV_CONDITIONS = ("action:live_share", "status:1")
 CONDITION_SETS = {
@@ -90,8 +90,13 @@ def channel_events_job(spark: SparkSession, root: str) -> DataFrame:
 def sample_log_lines_job(
     spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """A repeatable Bernoulli sample of raw rows."""
-    return extract.sample_lines(read_log_lines(spark, root), fraction, seed).select("value", "log_file", "arrived_at")
+    """A repeatable Bernoulli sample of raw rows.
+
+    Reads the table's own splits (no spreading by core count), so the same
+    files and seed give the same rows on any cluster size.
+    """
+    lines = read_table(spark, root, "app_log_lines")
+    return extract.sample_lines(lines, fraction, seed).select("value", "log_file", "arrived_at")
 
 
 def assign_report_week_job(spark: SparkSession, root: str) -> DataFrame:

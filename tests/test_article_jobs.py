@@ -121,3 +121,24 @@ def test_near_duplicate_clusters_chain_copies_and_short_texts(spark):
     assert got["g1"] == got["g2"] == got["g3"] == ("g1", 3)
     assert got["g4"] == ("g4", 6) and all(got[f"k{i}"] == ("g4", 6) for i in range(5))
     assert "g5" not in got and "g6" not in got
+
+
+def test_snapshot_upsert_entry_point_batches_in_any_order(spark, scratch, sf001):
+    import os
+
+    from vistalog import cli
+
+    docs = spark.read.parquet(f"{sf001}/articles.parquet")
+    halves = docs.randomSplit([0.5, 0.5], seed=7)
+    paths = []
+    for i, part in enumerate(halves):
+        path = os.path.join(scratch, f"batch{i}")
+        part.write.parquet(path)
+        paths.append(path)
+    table = os.path.join(scratch, "snapshot")
+    # Newer half first, then the older one, then the first batch again.
+    cli.main(["snapshot-upsert", paths[1], table, "1"])
+    cli.main(["snapshot-upsert", paths[0], table, "2"])
+    cli.main(["snapshot-upsert", paths[1], table, "3"])
+    got = aj.current_snapshot(spark, table)
+    assert_same(got.select(*aj.article_snapshot_upsert_job(spark, sf001).columns), sf001, aj.ARTICLE_SNAPSHOT_UPSERT_SQL)

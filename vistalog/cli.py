@@ -12,6 +12,7 @@ session already carries its settings; for example::
     python -m vistalog.cli quarantine LOG_TABLE QUARANTINE CLEAN
     python -m vistalog.cli multi-extract LOGS OUT name=k:v,k:v name2=k:v
     python -m vistalog.cli parse LOGS TABLE
+    python -m vistalog.cli snapshot-upsert ARTICLE_BATCH SNAPSHOT_TABLE BATCH_ID
     python -m vistalog.cli view-click-counts LOGS OUT
 
 ``LOGS`` is raw log text (files, folders, globs or a comma-separated list).
@@ -93,6 +94,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("quarantine")
     a.add_argument("clean")
 
+    a = sub.add_parser("snapshot-upsert", help="merge a batch of article documents into the current table")
+    a.add_argument("batch")
+    a.add_argument("table")
+    a.add_argument("batch_id", type=int)
+    a.add_argument("--format", default="parquet")
+
     a = sub.add_parser("parse", help="parse raw log text into the log table")
     a.add_argument("input")
     a.add_argument("table")
@@ -130,6 +137,8 @@ def main(argv: list[str] | None = None) -> int:
         lines = spark.read.parquet(args.log_table)
         audits.log_line_quarantine(lines).write.mode("errorifexists").parquet(args.quarantine)
         audits.clean_log_lines(lines).write.mode("errorifexists").parquet(args.clean)
+    elif args.cmd == "snapshot-upsert":
+        article_jobs.run_snapshot_upsert(spark, args.batch, args.table, args.batch_id, args.format)
     elif args.cmd == "parse":
         write_log_table(parse_log_table(read_log_text(spark, args.input)), args.table)
     return 0

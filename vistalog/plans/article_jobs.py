@@ -14,6 +14,7 @@ from vistalog.operators.near_duplicates import near_duplicate_clusters
 from vistalog.plans.log_sql import PARSED_LINES, first_sql, gated_events, in_list
 from vistalog.plans.report_jobs import SPAN_END, SPAN_START
 from vistalog.sources.sinks import write_keyword_hits
+from vistalog.streaming.tables import read_latest, write_version
 from vistalog.sources.tables import read_articles, read_articles_table, read_log_lines, read_watch_terms, table_path
 
 EXPORT_SOURCES = ("opencms", "opencms_ops")
@@ -70,6 +71,30 @@ def article_snapshot_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.latest_versions(read_articles_table(spark, root))
 
 
+SNAPSHOT_SCHEMA = ", ".join(
+    f"{c} string" for c in ("gid", "_id", "source", "news_source", "title", "summary", "content", "update_time", "streams")
+)
+
+
+def run_snapshot_upsert(spark: SparkSession, batch_path: str, table: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Merge one batch of article documents into the current-article table.
+
+    The table is a folder of versions; version ``batch_id`` is the previous
+    newest version with the batch upserted (a newer version of a gid
+    replaces it, an older one is ignored).  Running the same batch id again
+    rewrites the same version, and feeding batches in any order or twice
+    gives the same table, because the merge keeps the greatest version.
+    """
+    batch = read_articles(spark, batch_path, fmt=fmt)
+    current = read_latest(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
+    write_version(articles.merge_snapshot(current, batch), table, batch_id)
+
+
+def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of the current-article table."""
+    return read_latest(spark, table, SNAPSHOT_SCHEMA)
+
+
 def article_duplicate_documents_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.duplicate_documents(read_articles_table(spark, root))
 

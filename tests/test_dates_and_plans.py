@@ -84,3 +84,20 @@ def test_keyword_search_is_one_scan_without_shuffle(spark, sf001):
     assert "Exchange" not in plan
     # The source filter reaches the scan (a one-value IN becomes an equality).
     assert "In(source" in plan or "EqualTo(source,opencms)" in plan
+
+
+def test_period_jobs_on_any_table(spark):
+    from vistalog.operators import periods
+
+    df = spark.createDataFrame([(d[0],) for d in DATES], "epoch_ms string")
+    norm = periods.normalize_event_times(df, "epoch_ms")
+    assert [r.epoch_ms_text for r in norm.collect()] == [d[1] for d in DATES]
+    ts = norm.withColumn("ts", F.to_timestamp("epoch_ms_text"))
+    weeks = periods.assign_report_week(ts, "ts")
+    assert [(r.week_start, r.week_end) for r in weeks.collect()] == [(d[3], d[4]) for d in DATES]
+    iso = periods.assign_report_week(ts, "ts", fmt="yyyy-MM-dd", iso=True).collect()
+    assert [r.week_start for r in iso] == ["2024-01-01", "2024-01-01", "2024-01-01", "2024-02-26"]
+    sliced = periods.relative_day_slice(ts, "ts", "2024-01-07 08:00:00", 1)
+    assert [r.epoch_ms_text for r in sliced.collect()] == ["2024-01-06 10:30:00"]
+    today = periods.relative_day_slice(ts, "ts", "2024-01-07 08:00:00", 0)
+    assert [r.epoch_ms_text for r in today.collect()] == ["2024-01-07 10:30:00"]

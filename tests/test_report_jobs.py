@@ -23,6 +23,7 @@ CASES = [
     (rj.live_report_all_days_job, rj.LIVE_REPORT_ALL_DAYS_SQL),
     (rj.scheduled_daily_report_job, rj.SCHEDULED_DAILY_REPORT_SQL),
     (rj.report_day_over_day_job, rj.REPORT_DAY_OVER_DAY_SQL),
+    (rj.channel_daily_pv_uv_job, rj.CHANNEL_DAILY_PV_UV_SQL),
 ]
 
 

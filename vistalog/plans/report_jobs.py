@@ -112,6 +112,16 @@ def live_report_all_days_job(
     return report.live_report_all_days(lines, channels, date_range(start, end))
 
 
+def channel_daily_pv_uv_job(
+    spark: SparkSession, root: str, start: str = SPAN_START, end: str = SPAN_END
+) -> DataFrame:
+    """Clicks and views with distinct visitors per reported live channel, every day of a range."""
+    lines, channels = _inputs(spark, root)
+    metrics = report.metrics_named("app_channel_switch")
+    rows = report.metric_rows_for_days(lines, channels, date_range(start, end), metrics)
+    return rows.select(*report.REPORT_COLUMNS)
+
+
 def scheduled_daily_report_job(spark: SparkSession, root: str, as_of: str = SCHEDULED_AS_OF) -> DataFrame:
     """The daily report of the day before ``as_of``."""
     return daily_live_report_job(spark, root, days_before(as_of, 1))
@@ -355,6 +365,7 @@ LIVE_DURATION_BY_MODULE_SQL = report_sql(
 )
 LIVE_REPORT_ALL_DAYS_SQL = report_sql(_SPAN, _BASE, _COLS)
 SCHEDULED_DAILY_REPORT_SQL = DAILY_LIVE_REPORT_SQL
+CHANNEL_DAILY_PV_UV_SQL = report_sql(_SPAN, ["channel_click", "channel_view"], _COLS)
 
 REPORT_DAY_OVER_DAY_SQL = (
     report_sql(_SPAN, _BASE, _COLS).replace(

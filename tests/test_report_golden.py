@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from tests import golden
 from vistalog.operators.gate import gate_daily_events

@@ -88,3 +88,14 @@ def test_duplicated_input_doubles_pv_keeps_uv(spark):
     for k, (pv, uv) in once.items():
         assert twice[k][0] == 2 * pv
         assert twice[k][1] == uv
+
+
+def test_gate_keeps_carriage_return_in_client_id(spark):
+    # Made-up lines: a trailing carriage return belongs to the last value.
+    lines = [
+        "2024-01-15 10:00:00\t-\tapp.api.click\taction:live_at\tclient_id:3\r",
+        "2024-01-15 10:00:00\t-\tapp.api.click\tclient_id:3\taction:live_at\r",
+        "2024-01-15 10:00:00\t-\tapp.api.click \tclient_id:3\taction:live_at",
+    ]
+    kept = [r.value for r in gate_daily_events(_lines(spark, lines), golden.REPORT_DATE).collect()]
+    assert kept == [lines[1]]

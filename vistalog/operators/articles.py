@@ -26,11 +26,15 @@ MAX_TERMS = 10_000
 
 
 def watch_list(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int, str]]:
-    """``(term_id, pattern)`` pairs of the watch list, after checking its size."""
-    n = terms.count()
-    if n > max_terms:
-        raise ValueError(f"watch list has {n} terms; at most {max_terms} are compiled into one scan")
-    return [(int(r.term_id), r.pattern) for r in terms.select("term_id", "pattern").orderBy("term_id").collect()]
+    """``(term_id, pattern)`` pairs of the watch list, after checking its size.
+
+    At most ``max_terms + 1`` rows are ever fetched, so an oversized list is
+    refused without being pulled whole to the driver.
+    """
+    rows = terms.select("term_id", "pattern").orderBy("term_id").limit(max_terms + 1).collect()
+    if len(rows) > max_terms:
+        raise ValueError(f"watch list has more than {max_terms} terms, the most compiled into one scan")
+    return [(int(r.term_id), r.pattern) for r in rows]
 
 
 def _hits_sql(terms: Sequence[tuple[int, str]], fields: Sequence[str]) -> str:

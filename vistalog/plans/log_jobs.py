@@ -146,7 +146,8 @@ def dedup_log_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 def retired_channel_audit_job(spark: SparkSession, root: str) -> DataFrame:
     channels = read_channels(spark, root)
-    if channels.count() <= 1_000_000:
+    limit = 1_000_000
+    if channels.limit(limit + 1).count() <= limit:
         channels = F.broadcast(channels)
     return audits.retired_channel_audit(read_log_lines(spark, root), channels)
 

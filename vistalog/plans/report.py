@@ -182,7 +182,8 @@ def reported_channels(channels: DataFrame, max_broadcast: int = MAX_BROADCAST_CH
         .select(F.col("channel_id").alias("reported_channel"))
         .distinct()
     )
-    if reported.count() <= max_broadcast:
+    # Counting at most max_broadcast + 1 rows bounds the check itself.
+    if reported.limit(max_broadcast + 1).count() <= max_broadcast:
         return F.broadcast(reported)
     return reported
 

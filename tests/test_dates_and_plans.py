@@ -101,3 +101,16 @@ def test_period_jobs_on_any_table(spark):
     assert [r.epoch_ms_text for r in sliced.collect()] == ["2024-01-06 10:30:00"]
     today = periods.relative_day_slice(ts, "ts", "2024-01-07 08:00:00", 0)
     assert [r.epoch_ms_text for r in today.collect()] == ["2024-01-07 10:30:00"]
+
+
+def test_document_scan_pushes_predicate_and_columns(spark, sf001):
+    from vistalog.sources.tables import read_articles
+
+    docs = read_articles(
+        spark, f"{sf001}/articles.parquet", columns=("gid", "source"), predicate="source IN ('rss', 'wire')"
+    )
+    plan = _plan(docs)
+    assert "ReadSchema: struct<gid:string,source:string>" in plan
+    assert "In(source" in plan
+    assert {r.source for r in docs.collect()} <= {"rss", "wire"}
+    assert "_id" not in docs.columns

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 LOG_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
@@ -79,17 +79,21 @@ def read_articles(
     fmt: str = "parquet",
     columns: Sequence[str] | None = None,
     options: dict[str, str] | None = None,
+    predicate: Column | str | None = None,
 ) -> DataFrame:
     """Read the article collection with an explicit schema.
 
     Any Spark source works (``parquet``, ``json``, ``orc`` or a document-store
-    connector given as ``fmt``).  ``columns`` narrows the read; the column
-    pruning reaches the scan.
+    connector given as ``fmt``).  ``predicate`` (a Column or SQL text such as
+    ``"source IN ('a', 'b')"``) selects documents and ``columns`` narrows the
+    read; both reach the scan where the source supports pushdown.
     """
     reader = spark.read.format(fmt).schema(ARTICLE_SCHEMA)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     df = reader.load(path)
+    if predicate is not None:
+        df = df.filter(predicate)
     if columns is not None:
         df = df.select(*columns)
     return spread(df)

@@ -163,3 +163,13 @@ def test_quarantine_entry_point_splits_lines(spark, scratch):
     reasons = sorted(r.reason for r in spark.read.parquet(q).collect())
     assert reasons == ["bad_time", "few_tokens", "no_action"]
     assert [r.value for r in spark.read.parquet(c).collect()] == [rows[0][0]]
+
+
+def test_scale_settings_size_partitions():
+    from vistalog.session import scale_settings
+
+    hundred_tb = 100 * 1024**4
+    s = scale_settings(hundred_tb, cores=8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(scale_settings(0, cores=8)["spark.sql.shuffle.partitions"]) == 200

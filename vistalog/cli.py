@@ -31,16 +31,22 @@ from pyspark.sql import functions as F
 from vistalog.operators import audits, extract
 from vistalog.operators.parse import parse_log_table, write_log_table
 from vistalog.plans import article_jobs, report_jobs
+from vistalog.session import apply_defaults
 from vistalog.sources.sinks import write_log_lines
 from vistalog.sources.tables import read_log_text
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("vistalog").getOrCreate()
+def _session(input_bytes: int) -> SparkSession:
+    spark = SparkSession.builder.appName("vistalog").getOrCreate()
+    apply_defaults(spark, input_bytes)
+    return spark
 
 
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="vistalog")
+    p.add_argument(
+        "--input-bytes", type=int, default=0, help="approximate input size, to size shuffle partitions"
+    )
     sub = p.add_subparsers(dest="cmd", required=True)
 
     a = sub.add_parser("kv-extract", help="lines meeting every key:value condition")
@@ -105,7 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("table")
 
     args = p.parse_args(argv)
-    spark = _session()
+    spark = _session(args.input_bytes)
 
     if args.cmd == "kv-extract":
         write_log_lines(extract.select_by_kv(read_log_text(spark, args.input), args.conditions), args.output)

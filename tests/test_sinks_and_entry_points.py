@@ -173,3 +173,15 @@ def test_scale_settings_size_partitions():
     assert int(s["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(scale_settings(0, cores=8)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_stream_ingest_entry_point_resumes(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_lines(os.path.join(landing, "a.log"), golden.LINES[:10])
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    cli.main(["stream-ingest", landing, table, ckpt, "--once"])
+    _write_lines(os.path.join(landing, "b.log"), golden.LINES[10:])
+    cli.main(["stream-ingest", landing, table, ckpt, "--once"])
+    rows = spark.read.parquet(table)
+    assert rows.count() == len(golden.LINES)
+    assert rows.filter("event_date = '2024-01-15'").count() == sum(1 for v in golden.LINES if v.startswith("2024-01-15"))

@@ -14,6 +14,8 @@ session already carries its settings; for example::
     python -m vistalog.cli parse LOGS TABLE
     python -m vistalog.cli snapshot-upsert ARTICLE_BATCH SNAPSHOT_TABLE BATCH_ID
     python -m vistalog.cli view-click-counts LOGS OUT
+    python -m vistalog.cli stream-ingest LANDING TABLE CHECKPOINT [--once]
+    python -m vistalog.cli stream-report LANDING CHANNELS OUT_ROOT CHECKPOINT 2025-06-02 2025-06-29
 
 ``LOGS`` is raw log text (files, folders, globs or a comma-separated list).
 Text outputs fail when the folder already exists; reports replace the days
@@ -31,7 +33,9 @@ from pyspark.sql import functions as F
 from vistalog.operators import audits, extract
 from vistalog.operators.parse import parse_log_table, write_log_table
 from vistalog.plans import article_jobs, report_jobs
+from vistalog.functions.dates import date_range
 from vistalog.session import apply_defaults
+from vistalog.streaming import jobs as streaming
 from vistalog.sources.sinks import write_log_lines
 from vistalog.sources.tables import read_log_text
 
@@ -106,6 +110,30 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("batch_id", type=int)
     a.add_argument("--format", default="parquet")
 
+    a = sub.add_parser("stream-ingest", help="keep the log table current as log files land")
+    a.add_argument("landing")
+    a.add_argument("table")
+    a.add_argument("checkpoint")
+    a.add_argument("--format", default="text", choices=["text", "parquet"])
+    a.add_argument("--once", action="store_true", help="process what has landed, then stop")
+
+    a = sub.add_parser("stream-kv-extract", help="append lines meeting key:value conditions as files land")
+    a.add_argument("landing")
+    a.add_argument("output")
+    a.add_argument("checkpoint")
+    a.add_argument("conditions", nargs="*")
+    a.add_argument("--format", default="text", choices=["text", "parquet"])
+    a.add_argument("--once", action="store_true")
+
+    a = sub.add_parser("stream-report", help="keep every day's report current as lines land")
+    a.add_argument("landing", help="collected rows as Parquet (value, log_file, arrived_at)")
+    a.add_argument("channels")
+    a.add_argument("output_root")
+    a.add_argument("checkpoint")
+    a.add_argument("start")
+    a.add_argument("end")
+    a.add_argument("--once", action="store_true")
+
     a = sub.add_parser("parse", help="parse raw log text into the log table")
     a.add_argument("input")
     a.add_argument("table")
@@ -145,6 +173,19 @@ def main(argv: list[str] | None = None) -> int:
         audits.clean_log_lines(lines).write.mode("errorifexists").parquet(args.clean)
     elif args.cmd == "snapshot-upsert":
         article_jobs.run_snapshot_upsert(spark, args.batch, args.table, args.batch_id, args.format)
+    elif args.cmd in ("stream-ingest", "stream-kv-extract", "stream-report"):
+        trigger = {"availableNow": True} if args.once else None
+        fmt = getattr(args, "format", "parquet")
+        lines = streaming.read_log_stream(spark, args.landing, fmt=fmt, max_files_per_trigger=None)
+        if args.cmd == "stream-ingest":
+            query = streaming.start_log_ingest(lines, args.table, args.checkpoint, trigger)
+        elif args.cmd == "stream-kv-extract":
+            query = streaming.start_kv_extract(lines, args.conditions, args.output, args.checkpoint, trigger)
+        else:
+            channels = spark.read.parquet(args.channels)
+            dates = date_range(args.start, args.end)
+            query = streaming.start_daily_report(lines, channels, dates, args.output_root, args.checkpoint, trigger)
+        query.awaitTermination()
     elif args.cmd == "parse":
         write_log_table(parse_log_table(read_log_text(spark, args.input)), args.table)
     return 0

@@ -78,3 +78,23 @@ def test_bot_score_ranks_a_made_up_bot_first(spark):
     scores = {r.mid: r.score for r in models.bot_visitor_scores(events).collect()}
     assert max(scores, key=scores.get) == "bot"
     assert scores["bot"] > 0.8 and max(v for k, v in scores.items() if k != "bot") < 0.5
+
+
+def test_forecast_held_out_week_is_no_worse_than_a_flat_mean(spark, sf001):
+    from vistalog.functions.dates import date_range
+    from vistalog.plans import log_jobs as lj
+
+    daily = lj.action_daily_pv_uv_job(spark, sf001).cache()
+    train = daily.filter(F.col("event_date") <= "2025-06-22")
+    test = daily.filter(F.col("event_date") > "2025-06-22").withColumn("d", F.to_date("event_date"))
+    fc = models.daily_pv_forecast(train, "2025-06-02", date_range("2025-06-23", "2025-06-29"))
+    mean = train.groupBy("action").agg(F.avg("pv").alias("m"))
+    joined = (
+        test.join(fc, test["action"].eqNullSafe(fc["action"]) & (test["d"] == fc["forecast_date"]))
+        .drop(fc["action"])
+        .join(mean, test["action"].eqNullSafe(mean["action"]))
+    )
+    model_err, flat_err = joined.agg(
+        F.sum(F.abs(F.col("pv") - F.col("pv_forecast"))), F.sum(F.abs(F.col("pv") - F.col("m")))
+    ).first()
+    assert model_err <= flat_err * 1.1

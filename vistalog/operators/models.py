@@ -80,14 +80,43 @@ def share_failure_model(examples: DataFrame, test_share: float = 0.2, reg: float
     return model, scored
 
 
-def daily_pv_forecast(daily: DataFrame, span_start: str, horizon: Sequence[str]) -> DataFrame:
-    """Forecast each action's daily lines on the ``horizon`` dates.
-
-    Model per action: a linear trend over the day number (``regr_slope`` and
-    ``regr_intercept``) times a weekday factor (mean lines on that weekday
-    over the mean of its days).  ``daily`` holds ``event_date, action, pv``,
-    one row per day an action was seen.  Each action has at most a few
-    hundred days, so every aggregate here is small.
+FORECAST_MODELS = ("flat", "weekday", "trend_weekday")
+
+
+def _fit(days: DataFrame) -> DataFrame:
+    """Per action: mean, linear trend and weekday means of ``days`` (t, dow, pv)."""
+    fit = days.groupBy("action").agg(
+        F.avg("pv").alias("mean_pv"),
+        F.regr_slope("pv", "t").alias("slope"),
+        F.regr_intercept("pv", "t").alias("intercept"),
+    )
+    weekday = days.groupBy("action", "dow").agg(F.avg("pv").alias("dow_pv"))
+    return fit, weekday
+
+
+def _predict(rows: DataFrame, fit: DataFrame, weekday: DataFrame) -> DataFrame:
+    """Add one prediction column per candidate model to ``rows`` (action, t, dow)."""
+    j = rows.join(fit, "action").join(weekday, ["action", "dow"], "left")
+    factor = F.when(F.col("mean_pv") > 0, F.coalesce(F.col("dow_pv") / F.col("mean_pv"), F.lit(1.0))).otherwise(1.0)
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_pv"))
+    return j.select(
+        *rows.columns,
+        F.col("mean_pv").alias("flat"),
+        (F.col("mean_pv") * factor).alias("weekday"),
+        F.greatest(F.lit(0.0), trend * factor).alias("trend_weekday"),
+    )
+
+
+def daily_pv_forecast(daily: DataFrame, span_start: str, horizon: Sequence[str], holdout_days: int = 7) -> DataFrame:
+    """Forecast each action's daily lines on the ``horizon`` dates, choosing the model by backtest.
+
+    Candidates per action: the flat mean, the mean times a weekday factor,
+    and a linear trend (``regr_slope``/``regr_intercept``) times the weekday
+    factor.  Each is fitted on the history before the last ``holdout_days``
+    days and scored by absolute error on those days; the best one is refitted
+    on the whole history and forecasts the horizon.  ``daily`` holds
+    ``event_date, action, pv``, one row per day an action was seen; every
+    aggregate here is per action and small.
     """
     t = F.datediff(F.to_date("event_date"), F.to_date(F.lit(span_start)))
     days = daily.select(
@@ -96,26 +125,34 @@ def daily_pv_forecast(daily: DataFrame, span_start: str, horizon: Sequence[str])
         F.dayofweek(F.to_date("event_date")).alias("dow"),
         F.col("pv").cast("double").alias("pv"),
     )
-    fit = days.groupBy("action").agg(
-        F.regr_slope("pv", "t").alias("slope"),
-        F.regr_intercept("pv", "t").alias("intercept"),
-        F.avg("pv").alias("mean_pv"),
-    )
-    weekday = days.groupBy("action", "dow").agg(F.avg("pv").alias("dow_pv"))
-    ahead = fit.select("*", F.explode(F.array(*[F.lit(d) for d in horizon])).alias("forecast_date")).select(
-        "*",
+    last_t = days.groupBy("action").agg(F.max("t").alias("last_t"))
+    marked = days.join(last_t, "action").withColumn("held", F.col("t") > F.col("last_t") - holdout_days)
+    fit_v, weekday_v = _fit(marked.filter(~F.col("held")).select("action", "t", "dow", "pv"))
+    scored = _predict(marked.filter("held").select("action", "t", "dow", "pv"), fit_v, weekday_v)
+    errors = scored.groupBy("action").agg(*[F.sum(F.abs(F.col(m) - F.col("pv"))).alias(m) for m in FORECAST_MODELS])
+    best = F.when(F.col("flat") <= F.least(F.col("weekday"), F.col("trend_weekday")), F.lit("flat")).when(
+        F.col("weekday") <= F.col("trend_weekday"), F.lit("weekday")
+    ).otherwise(F.lit("trend_weekday"))
+    choice = errors.select("action", best.alias("model"))
+
+    fit, weekday = _fit(days)
+    ahead = fit.select("action", F.explode(F.array(*[F.lit(d) for d in horizon])).alias("forecast_date")).select(
+        "action",
+        "forecast_date",
         F.datediff(F.to_date("forecast_date"), F.to_date(F.lit(span_start))).alias("t"),
         F.dayofweek(F.to_date("forecast_date")).alias("dow"),
     )
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean_pv"))
-    factor = F.when(F.col("mean_pv") > 0, F.coalesce(F.col("dow_pv") / F.col("mean_pv"), F.lit(1.0))).otherwise(1.0)
-    return (
-        ahead.join(weekday, ["action", "dow"], "left")
-        .select(
-            F.when(F.col("action") == "", F.lit(None)).otherwise(F.col("action")).alias("action"),
-            F.to_date("forecast_date").alias("forecast_date"),
-            F.greatest(F.lit(0.0), trend * factor).alias("pv_forecast"),
-        )
+    predicted = _predict(ahead, fit, weekday).join(choice, "action", "left")
+    value = (
+        F.when(F.col("model") == "weekday", F.col("weekday"))
+        .when(F.col("model") == "trend_weekday", F.col("trend_weekday"))
+        .otherwise(F.col("flat"))
+    )
+    return predicted.select(
+        F.when(F.col("action") == "", F.lit(None)).otherwise(F.col("action")).alias("action"),
+        F.to_date("forecast_date").alias("forecast_date"),
+        F.coalesce(F.col("model"), F.lit("flat")).alias("model"),
+        F.greatest(F.lit(0.0), value).alias("pv_forecast"),
     )
 
 

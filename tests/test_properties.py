@@ -10,7 +10,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from vistalog.functions.kv import first_value, last_value
+from vistalog.functions.kv import first_value, last_value, lookup_first_sql, lookup_last_sql, pair_arrays_sql
 from vistalog.operators.gate import gate_daily_events
 from vistalog.plans import report
 
@@ -62,6 +62,16 @@ def test_reads_and_gate_match_plain_python(spark, lines):
         for k in KEYS:
             assert r[f"f_{k}"] == first_py(r.value, k)
             assert r[f"l_{k}"] == last_py(r.value, k)
+    keys_sql, values_sql = pair_arrays_sql("value")
+    paired = df.selectExpr("value", f"{keys_sql} AS _k", f"{values_sql} AS _v").selectExpr(
+        "value",
+        *[f"{lookup_first_sql(k)} AS f_{k}" for k in KEYS],
+        *[f"{lookup_last_sql(k)} AS l_{k}" for k in KEYS],
+    )
+    for r in paired.collect():
+        for k in KEYS:
+            assert r[f"f_{k}"] == first_py(r.value, k)
+            assert r[f"l_{k}"] == last_py(r.value, k)
     kept = sorted(x.value for x in gate_daily_events(df, "2024-01-15").collect())
     assert kept == sorted(v for v in lines if gate_py(v))
 

@@ -70,6 +70,35 @@ def last_sql(key: str, line: str = "value") -> str:
     return f"try_element_at({all_sql(key, line)}, -1)"
 
 
+# Every token that has a colon, as (key, value) captured at a token start.
+PAIR_PATTERN = "(?:^|\\t)([^:\\t]*):([^\\t]*)"
+
+
+def pair_arrays_sql(line: str = "value") -> tuple[str, str]:
+    """SQL text of two aligned arrays: every token's key and every token's value.
+
+    Two regular-expression scans of the line read all attributes at once;
+    :func:`lookup_first_sql` and :func:`lookup_last_sql` then read single
+    keys from the arrays, which is cheaper than one scan per key when a job
+    reads many keys.
+    """
+    pattern = sql_literal(PAIR_PATTERN)
+    return (
+        f"regexp_extract_all(`{line}`, {pattern}, 1)",
+        f"regexp_extract_all(`{line}`, {pattern}, 2)",
+    )
+
+
+def lookup_first_sql(key: str, keys: str = "_k", values: str = "_v") -> str:
+    """SQL text: value of the first token of ``key`` from the pair arrays, or ''."""
+    return f"coalesce(get({values}, array_position({keys}, {sql_string(key)}) - 1), '')"
+
+
+def lookup_last_sql(key: str, keys: str = "_k", values: str = "_v") -> str:
+    """SQL text: value of the last token of ``key`` from the pair arrays, or NULL."""
+    return f"get({values}, size({keys}) - array_position(reverse({keys}), {sql_string(key)}))"
+
+
 def first_value(line: Column | str, key: str) -> Column:
     """Value of the first token of ``key``, or ``''`` when there is none."""
     if isinstance(line, str):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.kv import event_date, first_sql, last_sql, log_type, server_time
+from vistalog.functions.kv import event_date, log_type, lookup_first_sql, lookup_last_sql, pair_arrays_sql, server_time
 
 # Attribute keys the log table gets a column for.
 LOG_TABLE_KEYS = (
@@ -55,11 +55,16 @@ def parse_log_table(
         event_date(line).alias("event_date"),
         log_type(line).alias("log_type"),
     ]
+    # All attributes come from two scans of the line (keys and values), then
+    # one array lookup per key.
+    keys_sql, values_sql = pair_arrays_sql(column)
     exprs = [
-        f"coalesce({last_sql(k, column)}, '') AS `{k}`" if k in LAST_WINS else f"{first_sql(k, column)} AS `{k}`"
+        f"coalesce({lookup_last_sql(k)}, '') AS `{k}`" if k in LAST_WINS else f"{lookup_first_sql(k)} AS `{k}`"
         for k in keys
     ]
-    return lines.select(*cols, *[F.expr(e) for e in exprs])
+    names = [c for c in ("value", *kept, "server_time", "event_date", "log_type")]
+    with_pairs = lines.select(*cols, F.expr(keys_sql).alias("_k"), F.expr(values_sql).alias("_v"))
+    return with_pairs.selectExpr(*[f"`{n}`" for n in names], *exprs)
 
 
 def write_log_table(table: DataFrame, out_dir: str, mode: str = "append") -> None:

@@ -13,7 +13,9 @@ jobs read them in three ways:
 
 All three are single regular-expression scans of the line that run inside
 Spark's generated code; none of them builds a map, so repeated keys and bare
-tokens never raise errors.
+tokens never raise errors.  Jobs that read many keys use
+:func:`pair_arrays_sql` instead: two scans give aligned arrays of every
+token's key and value, and each key is then an array lookup.
 """
 
 from __future__ import annotations

@@ -185,3 +185,12 @@ def test_stream_ingest_entry_point_resumes(spark, scratch):
     rows = spark.read.parquet(table)
     assert rows.count() == len(golden.LINES)
     assert rows.filter("event_date = '2024-01-15'").count() == sum(1 for v in golden.LINES if v.startswith("2024-01-15"))
+
+
+def test_stream_missing_gid_entry_point(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _write_lines(os.path.join(landing, "a.log"), golden.LINES)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    cli.main(["stream-missing-gid", landing, out, ckpt, "--once"])
+    got = sorted(r.value for r in spark.read.option("lineSep", "\n").text(out).collect())
+    assert got == sorted(golden.numbers("9 11 14 18 22"))

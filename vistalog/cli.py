@@ -134,6 +134,27 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("end")
     a.add_argument("--once", action="store_true")
 
+    for name, help_text in (
+        ("stream-visitors", "keep each visitor's first arrival, lines and days current"),
+        ("stream-hourly", "hourly lines per action, closing each hour two hours after it ends"),
+        ("stream-missing-gid", "append view and click lines without a content id"),
+        ("stream-late-lines", "append lines arriving more than a day after their server day"),
+    ):
+        a = sub.add_parser(name, help=help_text)
+        a.add_argument("landing")
+        a.add_argument("output")
+        a.add_argument("checkpoint")
+        a.add_argument("--format", default="text", choices=["text", "parquet"])
+        a.add_argument("--start", default=report_jobs.SPAN_START)
+        a.add_argument("--end", default=report_jobs.SPAN_END)
+        a.add_argument("--once", action="store_true")
+
+    a = sub.add_parser("stream-articles", help="merge article versions into the current table as they land")
+    a.add_argument("landing")
+    a.add_argument("table")
+    a.add_argument("checkpoint")
+    a.add_argument("--once", action="store_true")
+
     a = sub.add_parser("parse", help="parse raw log text into the log table")
     a.add_argument("input")
     a.add_argument("table")
@@ -186,6 +207,23 @@ def main(argv: list[str] | None = None) -> int:
             dates = date_range(args.start, args.end)
             query = streaming.start_daily_report(lines, channels, dates, args.output_root, args.checkpoint, trigger)
         query.awaitTermination()
+    elif args.cmd in ("stream-visitors", "stream-hourly", "stream-missing-gid", "stream-late-lines"):
+        trigger = {"availableNow": True} if args.once else None
+        lines = streaming.read_log_stream(spark, args.landing, fmt=args.format, max_files_per_trigger=None)
+        if args.cmd == "stream-visitors":
+            query = streaming.start_visitor_first_seen(lines, args.output, args.checkpoint, trigger)
+        elif args.cmd == "stream-hourly":
+            dates = date_range(args.start, args.end)
+            query = streaming.start_hourly_action_counts(lines, dates, args.output, args.checkpoint, trigger)
+        elif args.cmd == "stream-missing-gid":
+            query = streaming.start_missing_gid_audit(lines, args.output, args.checkpoint, trigger)
+        else:
+            query = streaming.start_late_line_quarantine(lines, args.output, args.checkpoint, trigger)
+        query.awaitTermination()
+    elif args.cmd == "stream-articles":
+        trigger = {"availableNow": True} if args.once else None
+        docs = streaming.read_article_stream(spark, args.landing, max_files_per_trigger=None)
+        streaming.start_article_upsert(docs, args.table, args.checkpoint, trigger).awaitTermination()
     elif args.cmd == "parse":
         write_log_table(parse_log_table(read_log_text(spark, args.input)), args.table)
     return 0

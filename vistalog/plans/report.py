@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vistalog.functions.channel import channel_sql
-from vistalog.functions.kv import lookup_first_sql, lookup_last_sql, pair_arrays_sql, sql_literal
+from vistalog.functions.kv import first_sql, last_sql, sql_literal
 from vistalog.operators.gate import (
     DEFAULT_CLIENT_IDS,
     DEFAULT_LOG_TYPE,
@@ -195,13 +195,13 @@ def project_events(gated: DataFrame, channels: DataFrame | None, keys: Sequence[
     With a channel list, ``channel`` is decoded only for view and click lines
     and ``reported_channel`` is non-NULL when it is a reported channel.
     """
-    keys_sql, values_sql = pair_arrays_sql("value")
-    paired = gated.selectExpr("report_date", f"{keys_sql} AS _k", f"{values_sql} AS _v")
-    cols = ["report_date", f"{lookup_last_sql('action')} AS action"] + [f"{lookup_first_sql(k)} AS {k}" for k in keys]
+    # One scan per key: the metrics' action filter is evaluated first, so
+    # the other keys are read only from lines of the report's actions.
+    cols = ["report_date", f"{last_sql('action')} AS action"] + [f"{first_sql(k)} AS {k}" for k in keys]
     if channels is None:
-        return paired.selectExpr(*cols, "CAST(NULL AS STRING) AS channel", "CAST(NULL AS STRING) AS reported_channel")
-    position = lookup_first_sql("channel_position")
-    events = paired.selectExpr(*cols, f"{position} AS _position").selectExpr(
+        return gated.selectExpr(*cols, "CAST(NULL AS STRING) AS channel", "CAST(NULL AS STRING) AS reported_channel")
+    position = first_sql("channel_position")
+    events = gated.selectExpr(*cols, f"{position} AS _position").selectExpr(
         "*", f"CASE WHEN action IN ('click', 'view') THEN {channel_sql('_position')} END AS channel"
     ).drop("_position")
     return events.join(reported_channels(channels), F.col("channel") == F.col("reported_channel"), "left")

@@ -34,9 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Edges with a null end are dropped; an edge from a node to itself makes a
     component of one.  Nodes may be of any type with an order.
     """
-    edges = edges.select("a", "b").dropna()
-    alone = edges.filter("a = b").select(F.col("a").alias("u"), F.col("a").alias("v"))
-    pairs = settle(edges.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    edges = settle(edges.select("a", "b").dropna().select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    alone, pairs = edges.filter("u = v"), edges.filter("u > v")
     state = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))

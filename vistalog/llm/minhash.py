@@ -97,7 +97,7 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of a sketch."""
+    """One 64-bit key for each band of a sketch; equal registers of two bands give different keys."""
     halves = sketch.view(np.uint64).reshape(-1, 2)
     return mix(mix(halves[:, 0] * _BAND_FACTORS[:, 0]) + halves[:, 1] * _BAND_FACTORS[:, 1]).view(np.int64)
 
@@ -180,9 +180,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = settle(signatures(docs, words))
     with_words = signed.filter("n_shingles > 0 and doc_id is not null")
 
-    bands = with_words.select("set_id", F.posexplode("bands").alias("band", "key"))
-    shared = bands.groupBy("band", "key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).filter("a < z")
-    edges = bands.join(shared, ["band", "key"]).select("a", F.col("set_id").alias("b")).distinct()
+    bands = with_words.select("set_id", F.explode("bands").alias("key"))
+    shared = bands.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).filter("a < z")
+    edges = bands.join(shared, "key").select("a", F.col("set_id").alias("b")).distinct()
     candidates = connected_components(edges).withColumnRenamed("node", "set_id")
 
     # One document stands for each set; its text is read again for the full set.

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vistalog.llm.url_filter import url_host
+from vistalog.operators.components import settle
 
 #: Elements that part blocks of text; all others run on within their block.
 BLOCKS = frozenset(
@@ -243,8 +244,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns = "host string, shape string, texts array<bigint>, sizes array<bigint>, links array<bigint>"
     trees_of = pages.select("host", "html").mapInArrow(trees, columns)
     # The page with the largest tree shows most of the template.
-    references = trees_of.groupBy("host").agg(F.max(F.struct(F.length("shape"), "shape", "texts")).alias("r")).select(
-        "host", F.col("r.shape").alias("reference"), F.col("r.texts").alias("reference_texts")
+    # Written down, so that both joins below deal a host's pages out anew and can split those of a large one.
+    references = settle(
+        trees_of.groupBy("host")
+        .agg(F.max(F.struct(F.length("shape"), "shape", "texts")).alias("r"))
+        .select("host", F.col("r.shape").alias("reference"), F.col("r.texts").alias("reference_texts"))
     )
 
     def votes(batches):
@@ -275,7 +279,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.collect_list("slot").alias("template"))
     )
-    known = references.select("host", "reference").join(templates, "host")
+    known = settle(references.select("host", "reference").join(templates, "host"))
 
     def extract(batches):
         for batch in batches:

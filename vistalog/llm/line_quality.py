@@ -236,8 +236,11 @@ def fit_lines(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEX
     bad = sample.column("quality").to_numpy() == 0
     if bad.all() or not bad.any():
         return None
-    found = measure(*text_buffers(sample.column("text")))
-    return fit_chain(found.features, found.first, bad) if len(found.features) else None
+    data, offsets = text_buffers(sample.column("text"))
+    found = [measure(data, offsets[at : end + 1]) for at, end in slices(offsets)]
+    features = np.concatenate([f.features for f in found])
+    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f.first) for f in found]))])
+    return fit_chain(features, first, bad) if len(features) else None
 
 
 def _judged(column: pa.Array, model: LineModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -27,9 +27,9 @@ from vistalog.llm.text_arrays import mix, slices, text_buffers, words_of
 #: Bytes of a word that also count as features of their own, from its start.
 BEGINNINGS = (4, 5, 6)
 #: Labelled texts of each kind that the model is fitted on at most.
-SAMPLE_TEXTS = 2500
-#: A feature is kept if it is found in so many toxic texts and leans to them this much.
-LEAST_TEXTS, LEAST_LEAN = 4, 3.0
+SAMPLE_TEXTS = 2000
+#: A feature is kept if it is found in so many toxic texts, also as a share of them, and leans to them this much.
+LEAST_TEXTS, LEAST_SHARE, LEAST_LEAN = 4, 0.006, 3.0
 STEPS, STEP_SIZE, PENALTY = 200, 0.3, 1e-4
 #: A sentence without known words is toxic with about this probability, as log-odds.
 START = -8.0
@@ -90,24 +90,40 @@ class ToxicityModel:
         return np.maximum(least, 1 - np.exp(np.diff(clean)))
 
 
-def fit(found: Sentences, toxic: np.ndarray) -> ToxicityModel:
-    """Maximum likelihood of document labels under the noisy-or, by gradient steps."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(found.first))
-    owners = np.repeat(text[found.sentence], found.features.shape[1])
-    # In how many texts of each kind every feature occurs.
-    pairs = np.unique(np.stack([found.features.ravel(), owners.astype(np.uint64)]), axis=1)
-    keys, place = np.unique(pairs[0], return_inverse=True)
-    in_toxic = np.bincount(place, toxic[pairs[1].astype(np.int64)], len(keys))
-    in_clean = np.bincount(place, minlength=len(keys)) - in_toxic
+def _leaning(parts: list[Sentences], toxic: np.ndarray) -> np.ndarray:
+    """The features found in enough toxic texts, and much more often there than in clean ones."""
+    by_kind: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])
+    text = 0
+    for found in parts:
+        cuts = np.searchsorted(found.sentence, found.first)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            by_kind[int(toxic[text])].append(np.unique(found.features[a:b]))
+            text += 1
+    keys, in_toxic = np.unique(np.concatenate(by_kind[1]), return_counts=True)
+    often = in_toxic >= max(LEAST_TEXTS, LEAST_SHARE * toxic.sum())
+    keys, in_toxic = keys[often], in_toxic[often]
+    in_clean = np.zeros(len(keys))
+    for features in by_kind[0]:
+        in_clean += np.isin(keys, features, assume_unique=True)
     lean = (in_toxic + 0.1) / toxic.sum() / ((in_clean + 0.1) / (~toxic).sum())
-    keys = keys[(in_toxic >= LEAST_TEXTS) & (lean >= LEAST_LEAN)]
+    return keys[lean >= LEAST_LEAN]
+
+
+def fit(parts: list[Sentences], toxic: np.ndarray) -> ToxicityModel:
+    """Maximum likelihood of document labels under the noisy-or, by gradient steps."""
+    keys = _leaning(parts, toxic)
     model = ToxicityModel(keys, np.full(len(keys), 1.0), START)
     if not len(keys):
         return model
-    places = np.minimum(np.searchsorted(keys, found.features), len(keys) - 1)
-    word, column = np.nonzero(keys[places] == found.features)
-    feature, sentence = places[word, column], found.sentence[word]
-    sentences, held = len(found.spans), np.zeros(len(keys))
+    text = np.repeat(np.arange(len(toxic)), np.concatenate([np.diff(found.first) for found in parts]))
+    features, owners, sentences = [], [], 0
+    for found in parts:
+        places = np.minimum(np.searchsorted(keys, found.features), len(keys) - 1)
+        word, column = np.nonzero(keys[places] == found.features)
+        features.append(places[word, column])
+        owners.append(found.sentence[word] + sentences)
+        sentences += len(found.spans)
+    feature, sentence, held = np.concatenate(features), np.concatenate(owners), np.zeros(len(keys))
     for _ in range(STEPS):
         log_odds = np.bincount(sentence, model.weights[feature], sentences) + model.bias
         each = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
@@ -133,7 +149,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_
     toxic = sample.column("toxic").to_numpy() == 1
     if toxic.all() or not toxic.any():
         return None
-    return fit(sentences_of(*text_buffers(sample.column("text"))), toxic)
+    data, offsets = text_buffers(sample.column("text"))
+    return fit([sentences_of(data, offsets[at : end + 1]) for at, end in slices(offsets)], toxic)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import EXACT, mix, slices, text_buffers, words_of
+from vistalog.llm.text_arrays import EXACT, joined, slices, text_buffers, words_of
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -87,11 +87,9 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> Measures:
     owner = np.repeat(np.arange(texts), np.diff(first))
 
     # Words in windows found twice or more in their text.
-    runs = hashes.copy()
-    for k in range(1, WINDOW_WORDS):
-        runs[: len(runs) - k] = mix(runs[: len(runs) - k]) + hashes[k:]
+    runs = joined(hashes, WINDOW_WORDS)
     whole = np.flatnonzero(np.arange(len(hashes)) + WINDOW_WORDS <= first[1:][owner])
-    twice = whole[_repeated(mix(runs[whole]) + owner[whole].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
+    twice = whole[_repeated(runs[whole] + owner[whole].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))]
     change = np.zeros(len(hashes) + WINDOW_WORDS + 1, dtype=np.int32)
     change[twice] += 1
     change[twice + WINDOW_WORDS] -= 1

@@ -39,7 +39,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import mix, slices, text_buffers, words_of
+from vistalog.llm.text_arrays import joined, mix, slices, text_buffers, words_of
 from vistalog.operators.components import connected_components, settle
 
 BUCKETS = 512
@@ -64,10 +64,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int) -> Iterator[np.
     for at, end in slices(offsets):
         found = words_of(data, offsets[at : end + 1])
         hashes, first = found.hashes, found.first
-        joined = hashes.copy()
-        for k in range(1, words):
-            joined[: len(joined) - k] = mix(joined[: len(joined) - k]) + hashes[k:]
-        joined = mix(joined)
+        runs = joined(hashes, words)
         for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if 0 < j - i < words:
                 whole = hashes[i : i + 1].copy()
@@ -75,7 +72,7 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, words: int) -> Iterator[np.
                     whole = mix(whole) + hashes[k]
                 yield mix(whole + np.uint64(j - i))
             else:
-                yield np.unique(joined[i : max(i, j - words + 1)])
+                yield np.unique(runs[i : max(i, j - words + 1)])
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:

@@ -37,6 +37,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def joined(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each ``size`` neighbours, at the place of the first; the last places hold fewer."""
+    runs = hashes.copy()
+    for k in range(1, size):
+        whole = max(0, len(runs) - k)
+        runs[:whole] = mix(runs[:whole]) + hashes[k : k + whole]
+    return mix(runs)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, as long as the longest slice so far."""
 

@@ -14,21 +14,14 @@ from pyspark.sql import functions as F
 
 from vistalog.functions.kv import first_value
 
-# JSON white space around the top-level value.
-_JSON_ARRAY_TEXT = "^[ \\t\\n\\r]*\\[[\\s\\S]*\\][ \\t\\n\\r]*\\z"
-_JSON_OBJECT_TEXT = "^[ \\t\\n\\r]*\\{[\\s\\S]*\\}[ \\t\\n\\r]*\\z"
-
-
 def json_value_sql(text: str) -> str:
     """SQL text of :func:`json_value` for the SQL expression ``text``."""
-    parsed = f"try_parse_json({text})"
-    return (
-        f"CASE WHEN try_variant_get({parsed}, '$', 'array<variant>') IS NOT NULL "
-        f"THEN CASE WHEN {text} RLIKE r'{_JSON_ARRAY_TEXT}' THEN {parsed} END "
-        f"WHEN try_variant_get({parsed}, '$', 'map<string,variant>') IS NOT NULL "
-        f"THEN CASE WHEN {text} RLIKE r'{_JSON_OBJECT_TEXT}' THEN {parsed} END "
-        f"ELSE {parsed} END"
-    )
+    # The parser stops after the first complete value.  Inside an array and an
+    # object whatever follows it breaks one or the other, except a comma and
+    # more values, which the array's size tells.
+    array = f"try_variant_get(try_parse_json('[' || {text} || ']'), '$', 'array<variant>')"
+    member = f"""try_parse_json('{{"v":' || {text} || '}}')"""
+    return f"CASE WHEN size({array}) = 1 AND {member} IS NOT NULL THEN get({array}, 0) END"
 
 
 def channel_sql(position: str) -> str:
@@ -39,17 +32,9 @@ def channel_sql(position: str) -> str:
 
 def json_value(text: Column) -> Column:
     """Parsed variant of ``text``; NULL for anything but one valid JSON value."""
-    parsed = F.try_parse_json(text)
-    # The parser stops after the first complete value; text after it makes
-    # the whole string invalid JSON.
-    complete = (
-        F.when(F.try_variant_get(parsed, "$", "array<variant>").isNotNull(),
-               text.rlike(_JSON_ARRAY_TEXT))
-        .when(F.try_variant_get(parsed, "$", "map<string,variant>").isNotNull(),
-              text.rlike(_JSON_OBJECT_TEXT))
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, parsed)
+    array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(array) == 1) & member.isNotNull(), F.get(array, 0))
 
 
 def json_array(text: Column) -> Column:

@@ -25,9 +25,12 @@ def epoch_millis_text_to_timestamp(text: Column) -> Column:
     """
     millis = F.when(text.rlike("^-?[0-9]+\\z"), text.try_cast("long"))
     # Keep within the range a microsecond timestamp can hold.
-    millis = F.when(F.abs(millis) < F.lit(9_000_000_000_000_000), millis)
-    utc = F.timestamp_millis(millis)
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), utc.cast("timestamp_ntz"))
+    millis = F.when(millis.between(-9_000_000_000_000_000, 9_000_000_000_000_000), millis)
+    day = 86_400_000
+    since = F.make_dt_interval(
+        days=((millis - millis % day) / day).cast("int"), secs=((millis % day) / F.lit(1000)).cast("decimal(18,6)")
+    )
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def format_epoch_millis(text: Column, fmt: str = DEFAULT_FORMAT) -> Column:

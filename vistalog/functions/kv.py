@@ -189,7 +189,7 @@ def strict_server_timestamp(line: Column | str) -> Column:
     t0 = server_time(line)
     return F.when(
         t0.rlike(STRICT_TIME_REGEX),
-        F.try_to_timestamp(t0, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"),
+        t0.try_cast("timestamp_ntz"),
     )
 
 

@@ -142,14 +142,3 @@ def test_snapshot_upsert_entry_point_batches_in_any_order(spark, scratch, sf001)
     cli.main(["snapshot-upsert", paths[1], table, "3"])
     got = aj.current_snapshot(spark, table)
     assert_same(got.select(*aj.article_snapshot_upsert_job(spark, sf001).columns), sf001, aj.ARTICLE_SNAPSHOT_UPSERT_SQL)
-
-
-def test_watch_list_refuses_oversized_lists(spark):
-    import pytest as _pytest
-
-    from vistalog.operators.articles import watch_list
-
-    terms = spark.createDataFrame([(i, f"t{i}") for i in range(5)], "term_id long, pattern string")
-    assert watch_list(terms, max_terms=5) == [(i, f"t{i}") for i in range(5)]
-    with _pytest.raises(ValueError):
-        watch_list(terms, max_terms=4)

@@ -141,7 +141,7 @@ def test_multi_extract_entry_point_writes_one_folder_per_set(spark, scratch):
     src = os.path.join(scratch, "logs", "a.log")
     _write_lines(src, golden.LINES)
     out = os.path.join(scratch, "multi")
-    cli.main(["multi-extract", src, out, "clicks=action:click,mid:u1", "empty_gid=gid:"])
+    cli.main(["multi-extract", src, out, "clicks=action:click", "clicks=mid:u1", "empty_gid=gid:"])
     assert sorted(_read_folder(os.path.join(out, "extract=clicks"))) == sorted(golden.numbers("12 13"))
     assert _read_folder(os.path.join(out, "extract=empty_gid")) == golden.numbers("14")
 

@@ -10,7 +10,7 @@ session already carries its settings; for example::
     python -m vistalog.cli backfill LOG_TABLE CHANNELS OUT_ROOT 2025-06-02 2025-06-29
     python -m vistalog.cli keyword-export ARTICLES TERMS OUT
     python -m vistalog.cli quarantine LOG_TABLE QUARANTINE CLEAN
-    python -m vistalog.cli multi-extract LOGS OUT name=k:v,k:v name2=k:v
+    python -m vistalog.cli multi-extract LOGS OUT name=k:v name=k:v name2=k:v
     python -m vistalog.cli parse LOGS TABLE
     python -m vistalog.cli snapshot-upsert ARTICLE_BATCH SNAPSHOT_TABLE BATCH_ID
     python -m vistalog.cli view-click-counts LOGS OUT
@@ -31,13 +31,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from vistalog.operators import audits, extract
+from vistalog.operators.articles import lookup_document
 from vistalog.operators.parse import parse_log_table, write_log_table
 from vistalog.plans import article_jobs, report_jobs
 from vistalog.functions.dates import date_range
 from vistalog.session import apply_defaults
 from vistalog.streaming import jobs as streaming
 from vistalog.sources.sinks import write_log_lines
-from vistalog.sources.tables import read_log_text
+from vistalog.sources.tables import read_articles, read_log_text
 
 
 def _session(input_bytes: int) -> SparkSession:
@@ -159,6 +160,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("input")
     a.add_argument("table")
 
+    a = sub.add_parser("article-lookup", help="the stored document of a content id and publisher")
+    a.add_argument("articles")
+    a.add_argument("gid")
+    a.add_argument("news_source")
+    a.add_argument("--format", default="parquet")
+
     args = p.parse_args(argv)
     spark = _session(args.input_bytes)
 
@@ -174,8 +181,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.cmd == "multi-extract":
         sets = {}
         for item in args.sets:
-            name, _, conds = item.partition("=")
-            sets[name] = [c for c in conds.split(",") if c]
+            name, _, condition = item.partition("=")
+            sets.setdefault(name, []).extend([condition] if condition else [])
         out = extract.multi_condition_extract(read_log_text(spark, args.input), sets)
         out.write.mode("errorifexists").partitionBy("extract").text(args.output)
     elif args.cmd == "daily-report":
@@ -224,8 +231,12 @@ def main(argv: list[str] | None = None) -> int:
         trigger = {"availableNow": True} if args.once else None
         docs = streaming.read_article_stream(spark, args.landing, max_files_per_trigger=None)
         streaming.start_article_upsert(docs, args.table, args.checkpoint, trigger).awaitTermination()
+    elif args.cmd == "article-lookup":
+        docs = read_articles(spark, args.articles, fmt=args.format)
+        for row in lookup_document(docs, args.gid, args.news_source).toJSON().take(1):
+            print(row)
     elif args.cmd == "parse":
-        write_log_table(parse_log_table(read_log_text(spark, args.input)), args.table)
+        write_log_table(parse_log_table(read_log_text(spark, args.input, origin=True)), args.table)
     return 0
 
 

@@ -2,8 +2,7 @@
 
 Keyword search compiles every watched pattern into one projection, so the
 collection is scanned once for all fields and terms and no shuffle is
-needed; the watch list is a small configuration table whose size is checked
-before it is built into the plan.
+needed; the watch list is a configuration table that becomes part of the plan.
 """
 
 from __future__ import annotations
@@ -21,20 +20,10 @@ from vistalog.functions.kv import first_value, sql_string
 TEXT_FIELDS = ("title", "summary", "content")
 ARTICLE_COLUMNS = ("_id", "gid", "source", "news_source", "title", "summary", "content", "update_time", "streams")
 
-# Largest watch list compiled into a single projection.
-MAX_TERMS = 10_000
 
-
-def watch_list(terms: DataFrame, max_terms: int = MAX_TERMS) -> list[tuple[int, str]]:
-    """``(term_id, pattern)`` pairs of the watch list, after checking its size.
-
-    At most ``max_terms + 1`` rows are ever fetched, so an oversized list is
-    refused without being pulled whole to the driver.
-    """
-    rows = terms.select("term_id", "pattern").orderBy("term_id").limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"watch list has more than {max_terms} terms, the most compiled into one scan")
-    return [(int(r.term_id), r.pattern) for r in rows]
+def watch_list(terms: DataFrame) -> list[tuple[int, str]]:
+    """``(term_id, pattern)`` pairs of the watch list, in order of ``term_id``."""
+    return [(int(r.term_id), r.pattern) for r in terms.select("term_id", "pattern").orderBy("term_id").collect()]
 
 
 def _hits_sql(terms: Sequence[tuple[int, str]], fields: Sequence[str]) -> str:
@@ -120,6 +109,8 @@ def explode_stream_urls(docs: DataFrame) -> DataFrame:
     member is a JSON string.  Empty arrays, objects and invalid values give
     one row with NULL ``pos`` and ``stream_url``.
     """
+    # An object that repeats a member is still valid JSON.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = json_value(F.col("streams"))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
     obj = F.try_variant_get(parsed, "$", "map<string,variant>")
@@ -172,20 +163,23 @@ def version_rank(update_time: Column, doc_id: Column) -> Column:
 
 
 def latest_versions(docs: DataFrame) -> DataFrame:
-    """The latest stored version of each non-NULL gid, columns unchanged.
+    """The latest stored version of each non-NULL gid, with the article columns that ``docs`` has.
+
+    ``gid``, ``_id`` and ``update_time`` must be among them.
 
     ``max`` over ``(rank, document)`` is associative, commutative and
     idempotent, so the result is the same for any order or batching of the
     input and for repeated input; it is combined map-side, so a gid with
     many versions costs one row per task before the shuffle.
     """
-    doc = F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])
+    columns = [c for c in ARTICLE_COLUMNS if c in docs.columns]
+    doc = F.struct(*columns)
     best = F.max(F.struct(version_rank(F.col("update_time"), F.col("_id")).alias("r"), doc.alias("d")))
     return (
         docs.filter(F.col("gid").isNotNull())
         .groupBy("gid")
         .agg(best.alias("b"))
-        .select(*[F.col(f"b.d.{c}").alias(c) for c in ("gid",) + tuple(c for c in ARTICLE_COLUMNS if c != "gid")])
+        .select(*[F.col(f"b.d.{c}").alias(c) for c in ["gid", *(c for c in columns if c != "gid")]])
     )
 
 

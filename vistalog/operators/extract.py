@@ -92,8 +92,7 @@ def channel_events(lines: DataFrame, reported: DataFrame, column: str = "value")
     """Lines whose channel is a reported one: ``value, channel, action, mid, gid``.
 
     ``reported`` holds one column ``reported_channel``; it is joined as given
-    (see :func:`vistalog.plans.report.reported_channels` for the size-checked
-    broadcast).
+    (see :func:`vistalog.plans.report.reported_channels`).
     """
     line = F.col(column)
     decoded = lines.select(
@@ -109,9 +108,13 @@ def channel_events(lines: DataFrame, reported: DataFrame, column: str = "value")
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    Repeatable for the same input files and seed.
+    ``lines`` is a table read from Parquet files.  A row is kept or not by a
+    hash of the seed, its file's name and its place there, so the same files
+    and seed give the same rows however the files are split among tasks.
     """
-    return lines.sample(withReplacement=False, fraction=fraction, seed=seed)
+    steps = 1 << 40
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return lines.filter(F.pmod(place, F.lit(steps)) < F.lit(int(fraction * steps)))
 
 
 def assign_report_week(lines: DataFrame, iso: bool = False, column: str = "value") -> DataFrame:

@@ -14,7 +14,7 @@ from vistalog.operators.near_duplicates import near_duplicate_clusters
 from vistalog.plans.log_sql import PARSED_LINES, first_sql, gated_events, in_list
 from vistalog.plans.report_jobs import SPAN_END, SPAN_START
 from vistalog.sources.sinks import write_keyword_hits
-from vistalog.streaming.tables import read_latest, write_version
+from vistalog.streaming.tables import latest_version, read_latest, write_version
 from vistalog.sources.tables import read_articles, read_articles_table, read_log_lines, read_watch_terms, table_path
 
 EXPORT_SOURCES = ("opencms", "opencms_ops")
@@ -79,15 +79,16 @@ SNAPSHOT_SCHEMA = ", ".join(
 def run_snapshot_upsert(spark: SparkSession, batch_path: str, table: str, batch_id: int, fmt: str = "parquet") -> None:
     """Merge one batch of article documents into the current-article table.
 
-    The table is a folder of versions; version ``batch_id`` is the previous
-    newest version with the batch upserted (a newer version of a gid
-    replaces it, an older one is ignored).  Running the same batch id again
-    rewrites the same version, and feeding batches in any order or twice
-    gives the same table, because the merge keeps the greatest version.
+    The table is a folder of versions; a new one is the newest so far with the
+    batch upserted (a newer version of a gid replaces it, an older one is
+    ignored).  It is numbered ``batch_id``, or next after the newest if that is
+    higher.  Feeding batches in any order or twice gives the same table,
+    because the merge keeps the greatest version.
     """
     batch = read_articles(spark, batch_path, fmt=fmt)
-    current = read_latest(spark, table, SNAPSHOT_SCHEMA, before=batch_id)
-    write_version(articles.merge_snapshot(current, batch), table, batch_id)
+    newest = latest_version(spark, table)
+    current = read_latest(spark, table, SNAPSHOT_SCHEMA)
+    write_version(articles.merge_snapshot(current, batch), table, batch_id if newest is None else max(batch_id, newest + 1))
 
 
 def current_snapshot(spark: SparkSession, table: str) -> DataFrame:
@@ -105,7 +106,7 @@ def orphan_gid_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_article_clusters_job(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """Clusters of current articles whose bodies are near copies (5-word shingles)."""
-    snapshot = articles.latest_versions(read_articles_table(spark, root))
+    snapshot = articles.latest_versions(read_articles_table(spark, root, ("_id", "gid", "update_time", "content")))
     return near_duplicate_clusters(snapshot.select("gid", "content"), threshold)
 
 
@@ -114,12 +115,12 @@ def _view_click_events(spark, root):
 
 
 def engagement_by_article_source_job(spark: SparkSession, root: str) -> DataFrame:
-    snapshot = articles.latest_versions(read_articles_table(spark, root))
+    snapshot = articles.latest_versions(read_articles_table(spark, root, ("_id", "gid", "update_time", "source")))
     return articles.engagement_by_article_source(_view_click_events(spark, root), snapshot)
 
 
 def top_viewed_articles_job(spark: SparkSession, root: str) -> DataFrame:
-    snapshot = articles.latest_versions(read_articles_table(spark, root))
+    snapshot = articles.latest_versions(read_articles_table(spark, root, ("_id", "gid", "update_time", "title")))
     return articles.top_viewed_articles(_view_click_events(spark, root), snapshot)
 
 

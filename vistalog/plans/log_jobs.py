@@ -90,11 +90,7 @@ def channel_events_job(spark: SparkSession, root: str) -> DataFrame:
 def sample_log_lines_job(
     spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """A repeatable Bernoulli sample of raw rows.
-
-    Reads the table's own splits (no spreading by core count), so the same
-    files and seed give the same rows on any cluster size.
-    """
+    """A repeatable Bernoulli sample of raw rows."""
     lines = read_table(spark, root, "app_log_lines")
     return extract.sample_lines(lines, fraction, seed).select("value", "log_file", "arrived_at")
 
@@ -145,11 +141,7 @@ def dedup_log_lines_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retired_channel_audit_job(spark: SparkSession, root: str) -> DataFrame:
-    channels = read_channels(spark, root)
-    limit = 1_000_000
-    if channels.limit(limit + 1).count() <= limit:
-        channels = F.broadcast(channels)
-    return audits.retired_channel_audit(read_log_lines(spark, root), channels)
+    return audits.retired_channel_audit(read_log_lines(spark, root), read_channels(spark, root))
 
 
 # -------------------------------------------------------------- activity

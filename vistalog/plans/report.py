@@ -43,9 +43,6 @@ from vistalog.operators.gate import (
     gate_each_day,
 )
 
-# Largest channel list that is shipped to every task as a broadcast.
-MAX_BROADCAST_CHANNELS = 1_000_000
-
 # Attribute keys the report reads by their first occurrence.
 REPORT_KEYS = (
     "mid",
@@ -174,18 +171,16 @@ REPORT_COLUMNS = ["report_date", "metric", "dimension", "dim_value", "pv", "uv"]
 EXTENDED_COLUMNS = REPORT_COLUMNS + ["total"]
 
 
-def reported_channels(channels: DataFrame, max_broadcast: int = MAX_BROADCAST_CHANNELS) -> DataFrame:
-    """Distinct reported channel ids as ``reported_channel``, hinted for broadcast
-    when their number is at most ``max_broadcast``."""
-    reported = (
+def reported_channels(channels: DataFrame) -> DataFrame:
+    """Distinct reported channel ids as ``reported_channel``.
+
+    Adaptive execution broadcasts them when it finds them small.
+    """
+    return (
         channels.filter("reported = true AND channel_id IS NOT NULL")
         .select(F.col("channel_id").alias("reported_channel"))
         .distinct()
     )
-    # Counting at most max_broadcast + 1 rows bounds the check itself.
-    if reported.limit(max_broadcast + 1).count() <= max_broadcast:
-        return F.broadcast(reported)
-    return reported
 
 
 def project_events(gated: DataFrame, channels: DataFrame | None, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:

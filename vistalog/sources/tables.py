@@ -43,17 +43,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# An input of fewer splits than this is dealt out to as many tasks.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Deal out an input that is only a few splits long.
 
-    Parsing a log line is CPU work; an input stored as a few large row groups
-    would otherwise be parsed by a few tasks.  Inputs already split into at
-    least as many partitions as there are cores -- the normal case for a big
-    log folder -- are left as they are, so no shuffle is added at scale.
+    Parsing a log line is CPU work, and a small input stored as one or two row
+    groups would be parsed by as many tasks.  Whatever the cluster's size, only
+    an input of fewer than :data:`FEW_SPLITS` splits is moved.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() < FEW_SPLITS:
+        return df.repartition(FEW_SPLITS)
     return df
 
 
@@ -62,15 +64,24 @@ def read_log_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "app_log_lines"))
 
 
-def read_log_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_log_text(spark: SparkSession, paths: str | Sequence[str], origin: bool = False) -> DataFrame:
     """Read raw log text files, one row per line, with the schema ``value STRING``.
 
+    With ``origin``, each line's file is its ``log_file``, and that file's
+    modification time its ``arrived_at``.
+
     ``paths`` may be files, folders, globs or a comma-separated list; compressed
-    files are decompressed by their extension.
+    files are decompressed by their extension.  Lines end at a line feed alone,
+    so a carriage return stays part of its line.
     """
     if isinstance(paths, str):
         paths = [p for p in paths.split(",") if p]
-    return spark.read.schema(LOG_TEXT_SCHEMA).text(list(paths))
+    lines = spark.read.schema(LOG_TEXT_SCHEMA).text(list(paths), lineSep="\n")
+    if not origin:
+        return lines
+    return lines.selectExpr(
+        "value", "_metadata.file_path AS log_file", "_metadata.file_modification_time AS arrived_at"
+    )
 
 
 def read_articles(

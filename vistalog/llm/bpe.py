@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vistalog.llm.pretokens import Ragged, gather, pretokens_of, text_slices
+from vistalog.llm.text_arrays import portions
 
 _NONE = np.int64(1) << 62
 _PLACE_BITS = 31
@@ -214,7 +215,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     pairs = BytePairs.from_ranks(ranks_path)
 
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = list(encoded(pairs, texts))
             decoded = [b"".join(map(pairs.token_bytes.__getitem__, row.tolist())) for row in ids]

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import EXACT, RunHashes, slices, text_buffers
+from vistalog.llm.text_arrays import EXACT, RunHashes, portions, slices, text_buffers
 
 WINDOW_BYTES = 7
 MOST_CHUNKS = 64
@@ -116,7 +116,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id, fingerprint`` for each row of ``docs`` (``doc_id, text``)."""
 
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(list(fingerprints_of(batch.column("text"))), pa.string())],
                 names=["doc_id", "fingerprint"],
@@ -157,7 +157,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     def deal(batches):
         """Range of each row, counted from the smallest ids; a second row for the range that a head ends."""
-        for batch in batches:
+        for batch in portions(batches):
             key = batch.column("key").to_numpy()
             place = np.searchsorted(heads, key)
             ends = np.flatnonzero(heads[place] == key)
@@ -173,7 +173,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
     def follow(batches):
         held = None
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for ends, key, text in zip(*(batch.column(c).to_pylist() for c in ("ends", "key", "text")), strict=True):
                 if held:
@@ -203,7 +203,7 @@ def half_replaced(pairs: DataFrame) -> DataFrame:
     """
 
     def run(batches):
-        for batch in batches:
+        for batch in portions(batches):
             texts, following = (batch.column(c).to_pylist() for c in ("text", "next_text"))
             edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, following, strict=True)]
             found = compared(batch.column("text"), pa.array(edited, pa.string()), batch.column("next_text"))

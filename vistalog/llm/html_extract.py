@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vistalog.llm.text_arrays import portions
 from vistalog.llm.url_filter import url_host
 from vistalog.operators.components import settle
 
@@ -229,7 +230,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
 
     def trees(batches):
-        for batch in batches:
+        for batch in portions(batches):
             read = [parse(h or "") for h in batch.column("html").to_pylist()]
             texts, sizes, links = zip(*(page.slot_texts() for page in read), strict=True) if read else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -252,7 +253,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
     def votes(batches):
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for host, shape, texts, sizes, links, reference, theirs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 partner = align(shape, reference)
@@ -282,7 +283,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     known = settle(references.select("host", "reference").join(templates, "host"))
 
     def extract(batches):
-        for batch in batches:
+        for batch in portions(batches):
             texts = []
             for source, reference, template in zip(*(batch.column(c).to_pylist() for c in ("html", "reference", "template")), strict=True):
                 page = parse(source or "")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import EXACT, joined, slices, text_buffers, words_of
+from vistalog.llm.text_arrays import EXACT, joined, portions, slices, text_buffers, words_of
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -266,7 +266,7 @@ def line_quality(docs: DataFrame, model: LineModel | None) -> DataFrame:
     """
 
     def judge(batches):
-        for batch in batches:
+        for batch in portions(batches):
             counts, share, failed, kept = _judged(batch.column("text"), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), *map(pa.array, counts.T.copy()), pa.array(share), pa.array(failed), pa.array(kept)],
@@ -280,7 +280,7 @@ def keep_good(docs: DataFrame, model: LineModel | None) -> DataFrame:
     """The rows of ``docs`` whose ``text`` is kept, with all their columns."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in portions(batches):
             yield batch.filter(pa.array(_judged(batch.column("text"), model)[3]))
 
     return docs.mapInArrow(keep, docs.schema)

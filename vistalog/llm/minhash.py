@@ -39,7 +39,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import joined, mix, slices, text_buffers, words_of
+from vistalog.llm.text_arrays import joined, mix, portions, slices, text_buffers, words_of
 from vistalog.operators.components import connected_components, settle
 
 BUCKETS = 512
@@ -118,7 +118,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """:data:`SIGNATURES` for each row with ``doc_id, text``; bands are null for a text without words."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in portions(batches):
             sizes, ids, bands = [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))

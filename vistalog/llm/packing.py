@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistalog.llm.bpe import BytePairs, encoded
+from vistalog.llm.text_arrays import portions
 from vistalog.operators.components import settle
 
 END_ID = 0
@@ -48,7 +49,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
     def cut(batches):
         part = TaskContext.get().partitionId()
         met = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             texts = [t or "" for t in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded(pairs, texts), strict=True):
@@ -184,7 +185,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFram
     places = Places(fixed + best_fit(counts, capacity))
 
     def place(batches):
-        for batch in batches:
+        for batch in portions(batches):
             sequence, offset = places.of(batch.column("length").to_numpy(), batch.column("number").to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(sequence), pa.array(offset)],

@@ -27,7 +27,7 @@ LETTER, NUMBER, OTHER, WHITE = 0, 1, 2, 3
 WHITE_CONTROLS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Characters of text handled at a time.
-SLICE_CHARACTERS = 1 << 21
+SLICE_CHARACTERS = 1 << 20
 
 _random = np.random.default_rng(4099)
 #: Random codes for the low 16 bits of a character and for what lies above.
@@ -143,7 +143,7 @@ class Ragged:
     never depend on what is held.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 500_000):
         self._encode, self._most = encode, most
         self._clear()
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from vistalog.llm.bpe import BytePairs
 from vistalog.llm.pretokens import pretokens_of, text_slices
+from vistalog.llm.text_arrays import portions
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -31,7 +32,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches):
         held = pairs.ragged()
-        for batch in batches:
+        for batch in portions(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             counts = [np.zeros(0, dtype=np.int64)]
             for at, end in text_slices(texts):

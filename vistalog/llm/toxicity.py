@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.llm.text_arrays import mix, slices, text_buffers, words_of
+from vistalog.llm.text_arrays import mix, portions, slices, text_buffers, words_of
 
 #: Bytes of a word that also count as features of their own, from its start.
 BEGINNINGS = (4, 5, 6)
@@ -162,7 +162,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 
     def score(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = text_buffers(batch.column("text"))
             scores, spans = [np.zeros(0)], []
             for at, end in slices(offsets):
@@ -191,7 +191,7 @@ def keep_clean(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """The rows of ``docs`` whose ``text`` scores below one half, with all their columns."""
 
     def keep(batches):
-        for batch in batches:
+        for batch in portions(batches):
             data, offsets = text_buffers(batch.column("text"))
             scores = [model.scores(sentences_of(data, offsets[at : end + 1])) for at, end in slices(offsets)]
             yield batch.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < 0.5))

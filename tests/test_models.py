@@ -98,3 +98,13 @@ def test_forecast_held_out_week_is_no_worse_than_a_flat_mean(spark, sf001):
         F.sum(F.abs(F.col("pv") - F.col("pv_forecast"))), F.sum(F.abs(F.col("pv") - F.col("m")))
     ).first()
     assert model_err <= flat_err * 1.1
+
+
+def test_forecast_counts_days_without_lines_as_zero(spark):
+    # Made-up actions: one seen on a single day, and one line a day with a missing and an empty action each.
+    days = [(dt.date(2025, 6, 2) + dt.timedelta(days=t)).isoformat() for t in range(20)]
+    rows = [(days[3], "rare", 10)] + [(d, a, n) for d in days for a, n in ((None, 1), ("", 3))]
+    daily = spark.createDataFrame(rows, "event_date string, action string, pv long")
+    got = {r.action: r.pv_forecast for r in models.daily_pv_forecast(daily, days[0], ["2025-06-22"]).collect()}
+    assert got["rare"] <= 1
+    assert abs(got[None] - 1) < 1e-6 and abs(got[""] - 3) < 1e-6

@@ -8,11 +8,8 @@ empty ``mid`` stays ``''`` and counts as one visitor.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +20,6 @@ from vistalog.operators.gate import DEFAULT_CLIENT_IDS, DEFAULT_LOG_TYPE, gate_e
 
 DIGITS = "^[0-9]+\\z"
 
-# The per-task summary code runs in Python workers; ship it with the task so
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 def gated_activity(
     lines: DataFrame,
     dates: Sequence[str],
@@ -120,77 +112,31 @@ def hot_visitor_share(events: DataFrame, threshold: float = 0.01, days: int | No
     )
 
 
-def _misra_gries(counters: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters, subtracting the (k+1)-th largest from all."""
-    if len(counters) <= k:
-        return counters
-    cut = counters.nlargest(k + 1).iloc[-1]
-    kept = counters[counters > cut] - cut
-    return kept
-
-
-def _summaries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Per task and day: a Misra-Gries summary of at most k visitor counters
-        # plus the exact line count; memory stays O(k) per day plus one batch.
-        state: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for day, part in pdf.groupby("event_date", sort=False):
-                day = str(day)
-                counts = part["mid"].value_counts()
-                totals[day] = totals.get(day, 0) + int(len(part))
-                if day in state:
-                    counts = pd.concat([state[day], counts]).groupby(level=0).sum()
-                state[day] = _misra_gries(counts, k)
-        frames = []
-        for day, total in totals.items():
-            summary = state.get(day, pd.Series(dtype="int64"))
-            frames.append(
-                pd.DataFrame(
-                    {
-                        "event_date": [day] * (len(summary) + 1),
-                        "mid": [None] + [str(m) for m in summary.index],
-                        "n": [total] + [int(c) for c in summary.values],
-                        "is_total": [True] + [False] * len(summary),
-                    }
-                )
-            )
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitter_visitors(events: DataFrame, threshold: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Approximate per-day heavy hitters from mergeable Misra-Gries summaries.
-
-    Each task keeps ``k = ceil(1 / error)`` counters per day.  Merging the
-    summaries by summing undercounts a visitor by at most ``error`` times the
-    day's lines, so reporting every visitor whose merged count reaches
-    ``threshold - error`` of the day finds all visitors at or above
-    ``threshold`` and none below ``threshold - 2 * error``; ``est_lines`` is
-    within ``error`` of the day's lines of the exact count.
+    """Approximate per-day heavy hitters from frequent-item sketches.
+
+    Each task keeps one sketch of fixed size per day, whatever the number of
+    visitors, and the sketches are merged.  A count is never too low and at
+    most ``error`` times the day's lines too high.  Every visitor at or above
+    ``threshold`` of the day is found, and none below ``threshold - 2 * error``.
     """
-    k = int(-(-1 // error))
-    summaries = events.select("event_date", "mid").mapInPandas(
-        _summaries(k), "event_date string, mid string, n long, is_total boolean"
+    most = int(1 / (threshold - 2 * error)) + 1
+    tracked = int(4 / error)
+    days = events.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("_total"), F.expr(f"approx_top_k(mid, {most}, {tracked})").alias("top")
     )
-    merged = summaries.groupBy("event_date", "mid", "is_total").agg(F.sum("n").alias("n"))
-    totals = merged.filter("is_total").select("event_date", F.col("n").alias("_total"))
-    counts = merged.filter(~F.col("is_total")).select("event_date", "mid", "n")
-    cut = threshold - error
     return (
-        counts.join(F.broadcast(totals), "event_date")
-        .filter(F.col("n") >= F.col("_total") * F.lit(cut))
-        .select("event_date", "mid", F.col("n").cast("long").alias("est_lines"))
+        days.select("event_date", "_total", F.explode("top").alias("t"))
+        .filter(F.col("t.count") >= F.col("_total") * F.lit(threshold - error))
+        .select("event_date", F.col("t.item").alias("mid"), F.col("t.count").alias("est_lines"))
     )
 
 
 def live_duration_stats(events: DataFrame) -> DataFrame:
-    """Daily dwell-time statistics per entry module over digit-only durations."""
+    """Daily dwell-time statistics per entry module over digit-only durations.
+
+    ``total`` is NULL when the sum does not fit 64 bits; the mean is still given.
+    """
     d = F.when(F.col("duration").rlike(DIGITS), F.col("duration").try_cast("long"))
     return (
         events.filter(F.col("action") == F.lit("live_duration"))
@@ -199,11 +145,12 @@ def live_duration_stats(events: DataFrame) -> DataFrame:
         .groupBy("event_date", "init_module")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum("d").alias("total"),
+            F.sum(F.col("d").cast("decimal(20,0)")).alias("total"),
             F.min("d").alias("min_duration"),
             F.max("d").alias("max_duration"),
         )
-        .withColumn("mean_duration", (F.col("total") / F.col("lines")).cast("double"))
+        .withColumn("mean_duration", F.col("total").cast("double") / F.col("lines"))
+        .withColumn("total", F.col("total").try_cast("long"))
     )
 
 

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vistalog.operators.components import settle
+
 SHARE_FEATURES = ("client_id", "ver", "net", "share_to", "hour")
 
 
@@ -53,15 +55,18 @@ def share_failure_model(examples: DataFrame, test_share: float = 0.2, reg: float
     independent of partitioning.  Unseen categories in the test rows map to
     an extra "unknown" slot.
     """
+    examples = settle(examples)
     buckets = 1000
     cut = int(buckets * (1 - test_share))
     bucket = F.pmod(F.col("_h"), F.lit(buckets))
     train = examples.filter(bucket < cut)
     test = examples.filter(bucket >= cut)
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in SHARE_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=list(SHARE_FEATURES),
+        outputCols=[f"{c}_i" for c in SHARE_FEATURES],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_i" for c in SHARE_FEATURES],
         outputCols=[f"{c}_v" for c in SHARE_FEATURES],
@@ -69,7 +74,7 @@ def share_failure_model(examples: DataFrame, test_share: float = 0.2, reg: float
     )
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in SHARE_FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="failed", regParam=reg, maxIter=50)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(train)
     scored = model.transform(test).select(
         "event_date",
         *SHARE_FEATURES,
@@ -114,19 +119,29 @@ def daily_pv_forecast(daily: DataFrame, span_start: str, horizon: Sequence[str],
     and a linear trend (``regr_slope``/``regr_intercept``) times the weekday
     factor.  Each is fitted on the history before the last ``holdout_days``
     days and scored by absolute error on those days; the best one is refitted
-    on the whole history and forecasts the horizon.  ``daily`` holds
-    ``event_date, action, pv``, one row per day an action was seen; every
-    aggregate here is per action and small.
+    on the whole history and forecasts the horizon.  The history runs from
+    ``span_start`` to the day before the horizon.  ``daily`` holds
+    ``event_date, action, pv``, one row per day an action was seen; on its other
+    days it had 0 lines.  Lines without an action (NULL) are forecast apart
+    from those with an empty one.
     """
-    t = F.datediff(F.to_date("event_date"), F.to_date(F.lit(span_start)))
-    days = daily.select(
-        F.coalesce(F.col("action"), F.lit("")).alias("action"),
-        t.alias("t"),
-        F.dayofweek(F.to_date("event_date")).alias("dow"),
-        F.col("pv").cast("double").alias("pv"),
+    first = F.to_date(F.lit(span_start))
+    last = F.date_sub(F.to_date(F.lit(min(horizon))), 1)
+    # A missing action gets a key of its own, so that joins keep it.
+    seen = daily.select(
+        F.coalesce(F.concat(F.lit("="), "action"), F.lit("")).alias("action"), F.to_date("event_date").alias("day"), "pv"
+    )
+    calendar = seen.select("action").distinct().select("action", F.explode(F.sequence(first, last)).alias("day"))
+    marked = settle(
+        calendar.join(seen, ["action", "day"], "left").select(
+            "action",
+            F.datediff("day", first).alias("t"),
+            F.dayofweek("day").alias("dow"),
+            F.coalesce("pv", F.lit(0)).cast("double").alias("pv"),
+            (F.col("day") > F.date_sub(last, holdout_days)).alias("held"),
+        )
     )
-    last_t = days.groupBy("action").agg(F.max("t").alias("last_t"))
-    marked = days.join(last_t, "action").withColumn("held", F.col("t") > F.col("last_t") - holdout_days)
+    days = marked.drop("held")
     fit_v, weekday_v = _fit(marked.filter(~F.col("held")).select("action", "t", "dow", "pv"))
     scored = _predict(marked.filter("held").select("action", "t", "dow", "pv"), fit_v, weekday_v)
     errors = scored.groupBy("action").agg(*[F.sum(F.abs(F.col(m) - F.col("pv"))).alias(m) for m in FORECAST_MODELS])
@@ -149,7 +164,7 @@ def daily_pv_forecast(daily: DataFrame, span_start: str, horizon: Sequence[str],
         .otherwise(F.col("flat"))
     )
     return predicted.select(
-        F.when(F.col("action") == "", F.lit(None)).otherwise(F.col("action")).alias("action"),
+        F.when(F.col("action") != "", F.substring("action", 2, 2**31 - 1)).alias("action"),
         F.to_date("forecast_date").alias("forecast_date"),
         F.coalesce(F.col("model"), F.lit("flat")).alias("model"),
         F.greatest(F.lit(0.0), value).alias("pv_forecast"),
@@ -178,6 +193,7 @@ def bot_visitor_scores(events: DataFrame) -> DataFrame:
         F.max("share").alias("max_day_share"),
         F.max("acts").alias("max_actions"),
     ).withColumn("lines_per_day", F.col("lines") / F.col("days"))
+    visitors = settle(visitors)
     q = visitors.agg(F.percentile_approx(F.log1p("lines_per_day"), [0.5, 0.99], 10000).alias("q")).first()["q"]
     med, p99 = float(q[0]), float(q[1])
     spread = max(p99 - med, 1e-9)

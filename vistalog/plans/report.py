@@ -282,7 +282,7 @@ def finalize_metric_rows(rows: DataFrame, metrics: Sequence[Metric], dates: Sequ
     grouped = rows.groupBy("report_date", "section", "dim_value").agg(
         F.sum("w").alias("pv"),
         F.count_distinct("visitor").alias("uv"),
-        F.sum("amount").alias("total"),
+        F.sum(F.col("amount").cast("decimal(38,0)")).alias("total"),
     )
     return grouped.selectExpr(
         "report_date",
@@ -291,7 +291,7 @@ def finalize_metric_rows(rows: DataFrame, metrics: Sequence[Metric], dates: Sequ
         "dim_value",
         "CAST(pv AS BIGINT) AS pv",
         f"CAST(CASE WHEN {_sections_where(metrics, lambda m: m.visitor is not None)} THEN uv END AS BIGINT) AS uv",
-        f"CAST(CASE WHEN {_sections_where(metrics, lambda m: m.amount is not None)} THEN total END AS BIGINT) AS total",
+        f"try_cast(CASE WHEN {_sections_where(metrics, lambda m: m.amount is not None)} THEN total END AS BIGINT) AS total",
         "section",
         f"{_slot_sql(metrics)} AS slot",
     )

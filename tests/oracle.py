@@ -15,7 +15,7 @@ root, sql = sys.argv[1], sys.stdin.read()
 con = duckdb.connect()
 con.execute("SET TimeZone='UTC'")
 con.execute("SET enable_progress_bar=false")
-for t in ("app_log_lines", "articles", "app_channels", "watch_terms"):
+for t in ("app_log_lines", "articles", "app_channels", "watch_terms", "article_requests"):
     con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
 cur = con.execute(sql)
 cols = [d[0] for d in cur.description]

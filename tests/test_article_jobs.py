@@ -11,7 +11,7 @@ NAMES = [
     "keyword_hit_export", "keyword_any_match", "keyword_hit_counts", "explode_stream_urls",
     "stream_host_counts", "normalize_update_times", "article_daily_updates", "article_snapshot_upsert",
     "article_duplicate_documents", "orphan_gid_audit", "engagement_by_article_source", "top_viewed_articles",
-    "near_duplicate_article_clusters",
+    "near_duplicate_article_clusters", "article_lookup_batch",
 ]
 
 

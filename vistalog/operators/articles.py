@@ -101,6 +101,19 @@ def lookup_document(docs: DataFrame, gid: str | None, news_source: str | None) -
     )
 
 
+def lookup_documents(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answers to many lookups: ``request_id, gid, news_source, update_time, streams``.
+
+    ``requests`` holds ``request_id, gid, news_source``; one without a matching
+    document gives no row.  Of several matching documents the one with the
+    greatest ``_id`` is taken, as by :func:`lookup_document`.
+    """
+    keys = ["gid", "news_source"]
+    wanted = docs.join(requests.select(*keys), keys, "left_semi")
+    latest = wanted.groupBy(*keys).agg(F.max(F.struct("_id", "update_time", "streams")).alias("d"))
+    return requests.join(latest, keys).select("request_id", *keys, "d.update_time", "d.streams")
+
+
 def explode_stream_urls(docs: DataFrame) -> DataFrame:
     """One row per stream of each document: ``_id, gid, shape, pos, stream_url``.
 

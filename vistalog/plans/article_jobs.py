@@ -51,6 +51,20 @@ def keyword_hit_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.keyword_hit_counts(docs, _terms(spark, root))
 
 
+def article_lookup_batch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Update time and streams of every requested article."""
+    docs = read_articles_table(spark, root, ("_id", "gid", "news_source", "update_time", "streams"))
+    return articles.lookup_documents(docs, spark.read.parquet(table_path(root, "article_requests")))
+
+
+ARTICLE_LOOKUP_BATCH_SQL = """WITH latest AS (
+  SELECT gid, news_source, max({'id': _id, 'update_time': update_time, 'streams': streams}) AS d
+  FROM articles GROUP BY gid, news_source
+)
+SELECT request_id, gid, news_source, d.update_time AS update_time, d.streams AS streams
+FROM article_requests JOIN latest USING (gid, news_source)"""
+
+
 def explode_stream_urls_job(spark: SparkSession, root: str) -> DataFrame:
     return articles.explode_stream_urls(read_articles_table(spark, root, ("_id", "gid", "streams")))
 

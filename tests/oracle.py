@@ -30,11 +30,13 @@ def conv(v):
         return float(v)
     return v
 rows = [[conv(v) for v in r] for r in cur.fetchall()]
-json.dump({"columns": cols, "rows": rows}, sys.stdout)
+times = [str(d[1]).upper().startswith(("DATE", "TIMESTAMP")) for d in cur.description]
+json.dump({"columns": cols, "times": times, "rows": rows}, sys.stdout)
 """
 
 
-def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[list]]:
+def duckdb_result(root: str, sql: str) -> dict:
+    """``columns``, whether each holds ``times``, and ``rows``."""
     out = subprocess.run(
         [sys.executable, "-c", _RUNNER, root],
         input=sql,
@@ -45,8 +47,7 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[list]]:
     )
     if out.returncode != 0:
         raise AssertionError("DuckDB failed:\n" + out.stderr[-4000:])
-    data = json.loads(out.stdout)
-    return data["columns"], data["rows"]
+    return json.loads(out.stdout)
 
 
 def _norm(v):
@@ -71,10 +72,12 @@ def spark_rows(df) -> tuple[list[str], list[list]]:
 
 
 def assert_same(df, root: str, sql: str) -> None:
-    """The Spark result equals the SQL result as a multiset of rows."""
+    """The Spark result equals the SQL result as a multiset of rows; text is no match for a time."""
     s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duckdb_rows(root, sql)
+    expected = duckdb_result(root, sql)
+    d_cols, d_rows = expected["columns"], expected["rows"]
     assert s_cols == d_cols, (s_cols, d_cols)
+    assert [kind.startswith(("date", "timestamp")) for _, kind in df.dtypes] == expected["times"], df.dtypes
     d_rows = [[_norm(v) for v in r] for r in d_rows]
     s_sorted = sorted(s_rows, key=_key)
     d_sorted = sorted(d_rows, key=_key)

@@ -216,6 +216,17 @@ def test_toxic_sentences_are_found_from_document_labels(spark, odd_docs):
     assert toxicity.fit_toxicity(odd_docs, docs.limit(0)) is None
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    # A made-up word stands for an insult.
+    rows = [(i, f"it was on the table. so is {'that grumbok' if i % 2 else 'this'}. the end", i % 2) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    long = ["it was on the table. " * 10_000, "it was on the table. " * 10_000 + "so is that grumbok.", None]
+    table = spark.createDataFrame(list(enumerate(long)), "doc_id bigint, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in toxicity.toxicity(table, model).collect()} == {0: False, 1: True, 2: False}
+    assert {r.doc_id for r in toxicity.keep_clean(table, model).collect()} == {0, 2}
+
+
 def test_quality_counts_and_verdict(spark, odd_docs):
     good = "the first line has some words in it\nand so has the second one here"
     symbols = "\n".join("so%%% many### signs$$$ in&&& one*** line### now$$$ " + str(k) for k in range(4))

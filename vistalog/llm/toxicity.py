@@ -3,14 +3,15 @@
 Only whole documents are labelled, yet a few sentences make a document toxic.
 Each sentence gets a probability from its words and word beginnings (which also
 catch inflected and compound forms).  A document is toxic if any sentence is:
-its probability is the noisy-or of theirs.  The weights are fitted through that
-combination, from document labels alone, so the fitted model can point at the
-offending sentences.
+its probability is the noisy-or of theirs.  A sentence without any known word
+says nothing and stays out of it, so a text does not turn toxic by its length.
+The weights are fitted through that combination, from document labels alone, so
+the fitted model can point at the offending sentences.
 
 Sentences end at ``.``, ``!``, ``?`` or a line break; words are runs of letters.
 
-Defined results: a null or empty text has no sentence and gets the score of one
-without any known word.  Without labelled texts of both kinds every score is 0.
+Defined results: a text without any known word, also a null or empty one, scores
+0.  Without labelled texts of both kinds every score is 0.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ SAMPLE_TEXTS = 2000
 #: A feature is kept if it is found in so many toxic texts, also as a share of them, and leans to them this much.
 LEAST_TEXTS, LEAST_SHARE, LEAST_LEAN = 4, 0.006, 3.0
 STEPS, STEP_SIZE, PENALTY = 200, 0.3, 1e-4
-#: A sentence without known words is toxic with about this probability, as log-odds.
+#: Log-odds of a sentence before its known words add theirs.
 START = -8.0
 
 _SEPARATORS = np.ones(256, dtype=bool)
@@ -75,19 +76,21 @@ class ToxicityModel:
     bias: float
 
     def sentence_scores(self, found: Sentences) -> np.ndarray:
-        log_odds = np.full(len(found.spans), self.bias)
+        """Probability that each sentence is toxic; 0 without any known feature."""
+        scores = np.zeros(len(found.spans))
         if len(self.keys):
             places = np.minimum(np.searchsorted(self.keys, found.features), len(self.keys) - 1)
-            known = np.where(self.keys[places] == found.features, self.weights[places], 0)
-            log_odds += np.bincount(found.sentence, known.sum(axis=1), len(log_odds))
-        return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+            word, column = np.nonzero(self.keys[places] == found.features)
+            sentence = found.sentence[word]
+            log_odds = self.bias + np.bincount(sentence, self.weights[places[word, column]], len(scores))
+            scores[sentence] = 1 / (1 + np.exp(-np.clip(log_odds[sentence], -30, 30)))
+        return scores
 
     def scores(self, found: Sentences, of_sentences: np.ndarray | None = None) -> np.ndarray:
         """Noisy-or of each text's sentences."""
         each = self.sentence_scores(found) if of_sentences is None else of_sentences
         clean = np.concatenate([[0], np.cumsum(np.log1p(-np.minimum(each, 1 - 1e-12)))])[found.first]
-        least = 1 / (1 + np.exp(-self.bias))
-        return np.maximum(least, 1 - np.exp(np.diff(clean)))
+        return 1 - np.exp(np.diff(clean))
 
 
 def _leaning(parts: list[Sentences], toxic: np.ndarray) -> np.ndarray:
@@ -123,7 +126,10 @@ def fit(parts: list[Sentences], toxic: np.ndarray) -> ToxicityModel:
         features.append(places[word, column])
         owners.append(found.sentence[word] + sentences)
         sentences += len(found.spans)
-    feature, sentence, held = np.concatenate(features), np.concatenate(owners), np.zeros(len(keys))
+    # Only sentences with a known feature take part.
+    feature, held = np.concatenate(features), np.zeros(len(keys))
+    known, sentence = np.unique(np.concatenate(owners), return_inverse=True)
+    text, sentences = text[known], len(known)
     for _ in range(STEPS):
         log_odds = np.bincount(sentence, model.weights[feature], sentences) + model.bias
         each = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))

@@ -227,6 +227,15 @@ def test_long_clean_texts_are_not_toxic(spark):
     assert {r.doc_id for r in toxicity.keep_clean(table, model).collect()} == {0, 2}
 
 
+def test_rare_insults_are_learned(spark):
+    # Made-up words stand for insults; one of them is in 5 of 1000 toxic texts.
+    insult = lambda i: ("zlorpy" if i < 10 else "grumbok") if i % 2 else "neighbour"
+    rows = [(i, f"it was on the table. so is that {insult(i)}. the end", i % 2) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in toxicity.toxicity(docs, model).collect())
+
+
 def test_quality_counts_and_verdict(spark, odd_docs):
     good = "the first line has some words in it\nand so has the second one here"
     symbols = "\n".join("so%%% many### signs$$$ in&&& one*** line### now$$$ " + str(k) for k in range(4))

@@ -31,6 +31,8 @@ BEGINNINGS = (4, 5, 6)
 SAMPLE_TEXTS = 2000
 #: A feature is kept if it is found in so many toxic texts, also as a share of them, and leans to them this much.
 LEAST_TEXTS, LEAST_SHARE, LEAST_LEAN = 4, 0.006, 3.0
+#: One found in a smaller share of them is kept if it leans to them this much.
+RARE_LEAN = 20.0
 STEPS, STEP_SIZE, PENALTY = 200, 0.3, 1e-4
 #: Log-odds of a sentence before its known words add theirs.
 START = -8.0
@@ -103,13 +105,13 @@ def _leaning(parts: list[Sentences], toxic: np.ndarray) -> np.ndarray:
             by_kind[int(toxic[text])].append(np.unique(found.features[a:b]))
             text += 1
     keys, in_toxic = np.unique(np.concatenate(by_kind[1]), return_counts=True)
-    often = in_toxic >= max(LEAST_TEXTS, LEAST_SHARE * toxic.sum())
-    keys, in_toxic = keys[often], in_toxic[often]
+    enough = in_toxic >= LEAST_TEXTS
+    keys, in_toxic = keys[enough], in_toxic[enough]
     in_clean = np.zeros(len(keys))
     for features in by_kind[0]:
         in_clean += np.isin(keys, features, assume_unique=True)
     lean = (in_toxic + 0.1) / toxic.sum() / ((in_clean + 0.1) / (~toxic).sum())
-    return keys[lean >= LEAST_LEAN]
+    return keys[lean >= np.where(in_toxic >= LEAST_SHARE * toxic.sum(), LEAST_LEAN, RARE_LEAN)]
 
 
 def fit(parts: list[Sentences], toxic: np.ndarray) -> ToxicityModel:

@@ -200,6 +200,38 @@ def test_licences_are_matched_and_inherited(spark):
     assert found == {"a/LICENSE": ("MIT", None), "a/b/c/x.py": ("MIT", "a"), "a/b/y.py": ("Apache-2.0", None), "z.py": (None, None)}
 
 
+def test_whole_licences_and_wrapped_notices_are_matched(spark):
+    text = {path.stem: path.read_text() for path in licenses.TEXTS.glob("*.txt")}
+    owner = "Copyright (c) 2021 Some Owner and Others\n\n"
+    commented = lambda words, mark="# ": "".join(f"{mark}{line}".rstrip() + "\n" for line in words.splitlines())
+    gpl = """Frobnicate - turns knobs.
+Copyright (C) 2021  Some Owner
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+"""
+    told = {f"{name}/LICENSE": (owner + words, name) for name, words in text.items()}
+    told |= {
+        "gpl3.py": ("#!/bin/python\n" + commented(gpl) + "import os\n" * 50, "GPL-3.0"),
+        "gpl2.c": ("/*\n" + gpl.replace("version 3", "version 2") + "*/\nint main() { return 0; }\n" * 9, "GPL-2.0"),
+        "lgpl.js": ("/**\n" + commented(gpl.replace("GNU General", "GNU Lesser General"), " * ") + " */\nlet a = 1;\n", "LGPL-3.0"),
+        "mit.go": (commented(owner + text["MIT"], "// ") + "package main\n" * 50, "MIT"),
+        "bsd.sh": (commented(owner + text["BSD-3-Clause"]) + "ls\n" * 50, "BSD-3-Clause"),
+        "none.md": ("Free software is a topic of this long text, and so is the copyright of the books that it lists.\n" * 5, None),
+        "BSD-3-Clause/x.py": ("x = 1", "BSD-3-Clause"),
+    }
+    table = spark.createDataFrame([(path, words) for path, (words, _) in told.items()], "path string, text string")
+    found = {r.path: r.license for r in licenses.scan_licenses(table, licenses.known_notices(spark)).collect()}
+    assert found == {path: name for path, (_, name) in told.items()}
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark, odd_docs):
     rng = random.Random(3)
     # Made-up words stand for insults.

@@ -1,8 +1,8 @@
 """Licence of every file: from its own notice, or from the nearest directory above.
 
-Lines that speak of a licence, and the whole text of licence files, are compared
-with known notices by the cosine of their TF-IDF vectors, which only hold the
-words that occur.  A licence file settles its directory; a file without a notice
+Lines, comments and their paragraphs that speak of a licence, and the whole text
+of licence files, are compared with known notices and licence texts by the cosine
+of their TF-IDF vectors, which only hold the words that occur.  A licence file settles its directory; a file without a notice
 of its own takes the licence of the nearest directory above it that has one.
 
 Each distinct notice is compared once and each distinct directory inherits once,
@@ -15,17 +15,52 @@ the alphabetically first licence wins.  A null path has no directory.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A line with one of these speaks of a licence.
-CUES = r"(?i)licen[cs]e|copyright|public domain"
+#: A text with one of these speaks of a licence.
+CUES = r"(?i)licen[cs]e|copyright|public domain|permission is hereby granted|permission to use|redistribution|free software"
+#: Comments between marks, and lines that are no comment up to their end.
+COMMENTS = r'(?s)/\*.*?\*/|<!--.*?-->|""".*?"""'
+CODE_LINES = r"(?m)^(?![ \t]*(?:#|//|--|;|%|dnl |\r?$)).*$"
+#: Lines without letters and digits part paragraphs, also inside a comment.
+PARAGRAPH_ENDS = r"\n[^\p{L}\p{N}\n]*(?=\n)"
+#: Lines that name the owner, not the licence.
+OWNERS = r"(?im)^.*copyright\s*(?:\(c\)|©|\d{4}).*$"
 #: Names of files that hold the licence of their directory.
 LICENSE_FILES = r"(?i)(^|/)(licen[cs]e|copying)[^/]*$"
 LEAST_SCORE = 0.6
 
-#: Short notices as they stand in headers, by SPDX identifier.
+#: Whole licence texts, each named by its SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License
+as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."""
+_GNU_REST = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for more details.
+You should have received a copy of the GNU {0}General Public License along with this program. If not, see <https://www.gnu.org/licenses/>."""
+_GNU_KINDS = [("AGPL-3.0", "Affero ", "3"), ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3")]
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"""
+
+#: Notices as they stand in headers, and titles of licence texts, by SPDX identifier.
 NOTICES = [
+    *((name, _GNU.format(kind, version)) for name, kind, version in _GNU_KINDS),
+    *((name, (_GNU + _GNU_REST).format(kind, version)) for name, kind, version in _GNU_KINDS),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", _APACHE),
+    (
+        "Apache-2.0",
+        _APACHE
+        + """ Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.""",
+    ),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
@@ -41,7 +76,18 @@ NOTICES = [
 
 
 def known_notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(NOTICES, "license string, notice string")
+    """``license, notice``: header notices and whole licence texts."""
+    texts = [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(NOTICES + texts, "license string, notice string")
+
+
+def _candidates(text: Column, named: Column) -> Column:
+    """The parts of a file that may be its notice: lines, whole comments or the whole licence file, and their paragraphs."""
+    speaking = lambda parts: F.filter(parts, lambda part: part.rlike(CUES))
+    comments = F.concat(F.regexp_extract_all(text, F.lit(COMMENTS), F.lit(0)), F.split(F.regexp_replace(text, CODE_LINES, "\0"), "\0"))
+    blocks = F.transform(speaking(F.when(named, F.array(text)).otherwise(comments)), lambda block: F.regexp_replace(block, OWNERS, ""))
+    paragraphs = F.flatten(F.transform(blocks, lambda block: F.split(block, PARAGRAPH_ENDS)))
+    return F.array_distinct(speaking(F.concat(F.split(text, r"\r?\n"), blocks, paragraphs)))
 
 
 def _vectors(texts: DataFrame, key: str, idf: DataFrame, unseen: Column) -> DataFrame:
@@ -79,10 +125,7 @@ def scan_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
     """
     above = F.regexp_replace("path", r"/?[^/]*$", "")
     named = F.coalesce(F.col("path").rlike(LICENSE_FILES), F.lit(False))
-    lines = F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(CUES))
-    speaking = files.filter(F.col("text").rlike(CUES)).select(
-        "path", named.alias("named"), F.explode(F.when(named, F.array_append(lines, F.col("text"))).otherwise(lines)).alias("notice")
-    )
+    speaking = files.filter(F.col("text").rlike(CUES)).select("path", named.alias("named"), F.explode(_candidates(F.col("text"), named)).alias("notice"))
     own = (
         speaking.join(matched_notices(speaking, known), "notice")
         .groupBy("path", "named")

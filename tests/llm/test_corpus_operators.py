@@ -188,6 +188,15 @@ def test_main_text_of_a_template(spark):
     assert found == {**{i: f"Story {i} begins & goes on here.\n\nIt ends." for i in range(8)}, 20: "", 21: "Alone", 22: ""}
 
 
+def test_long_footer_below_short_articles_is_template(spark):
+    footer = "All prices include tax and all times are local. " * 20
+    page = "<html><body><div><p>Story {0} is short.</p></div><section>" + footer + "</section></body></html>"
+    # Page 0 is also there under many other addresses.
+    rows = [(i, f"http://n.example/{i}", page.format(max(0, i - 40))) for i in range(50)]
+    found = {r.page_id: r.text for r in html_extract.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {i: f"Story {max(0, i - 40)} is short." for i in range(50)}
+
+
 def test_licences_are_matched_and_inherited(spark):
     files = {
         "a/LICENSE": "Released under the MIT License.",

@@ -12,8 +12,9 @@ content, except in elements that are never part of the main text (menus,
 sidebars, adverts, forms, comments and the like, by element, class or id).  If a
 page has an ``article`` or ``main`` element with such text, only that counts.
 
-Pages that are mostly copies of the reference page say nothing about what
-varies and do not vote.  Only trees are compared and counted; the pages move
+Pages with the same text say nothing about what varies and vote once; those equal
+to the reference page do not vote.  How much text a page shares with it does not
+matter: a short article may stand above a long footer.  Only trees are compared and counted; the pages move
 once, to meet the template of their host.
 
 Defined results: a null or empty page, and one without main text, gives an
@@ -258,7 +259,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             for host, shape, texts, sizes, links, reference, theirs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 partner = align(shape, reference)
                 same = [j >= 0 and t != 0 and t == theirs[j] for t, j in zip(texts, partner, strict=True)]
-                copy = 2 * sum(n for n, s in zip(sizes, same, strict=True) if s) > sum(sizes)
+                copy = shape == reference and texts == theirs
                 out += [
                     (host, j, int(not copy), int(s and not copy), n, linked)
                     for j, s, n, linked in zip(partner, same, sizes, links, strict=True)
@@ -272,7 +273,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     constant = (F.col("votes") >= LEAST_PAGES) & (F.col("same") >= SAME_SHARE * F.col("votes"))
     templates = (
-        trees_of.join(references, "host")
+        trees_of.distinct()
+        .join(references, "host")
         .mapInArrow(votes, "host string, slot bigint, votes bigint, same bigint, size bigint, linked bigint")
         .groupBy("host", "slot")
         .agg(*(F.sum(c).alias(c) for c in ("votes", "same", "size", "linked")))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistalog.llm import bpe, fingerprints, html_extract, line_quality, minhash, packing, token_counts, toxicity, url_filter
+from vistalog.llm import bpe, chat, fingerprints, html_extract, line_quality, minhash, packing, token_counts, toxicity, url_filter
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -95,3 +95,9 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of :data:`URL_RULES` on every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats rows of ``conv_id, turn, role, text`` and reads each conversation back from the result."""
+    content = turns.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("content"))
+    return chat.read_back(chat.format_turns(content))

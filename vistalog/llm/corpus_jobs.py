@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistalog.llm import bpe, chat, fingerprints, html_extract, line_quality, minhash, packing, token_counts, toxicity, url_filter
+from vistalog.llm import bpe, chat, collocations, fingerprints, html_extract, line_quality, minhash, packing, token_counts, toxicity, url_filter
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -101,3 +101,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     """Formats rows of ``conv_id, turn, role, text`` and reads each conversation back from the result."""
     content = turns.select("conv_id", "turn", "role", chat.text_part(F.col("text")).alias("content"))
     return chat.read_back(chat.format_turns(content))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases found 100 times or more."""
+    return collocations.collocations(_table(spark, folder, "documents"))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vistalog.llm import bpe, chat, collocations, fingerprints, html_extract, line_quality, minhash, packing, token_counts, toxicity, url_filter
+from vistalog.llm import bpe, chat, collocations, fingerprints, html_extract, line_quality, minhash, packing, runs, token_counts, toxicity, url_filter
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -106,3 +106,16 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest collocations of each language, among phrases found 100 times or more."""
     return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Runs of every text that repeat four times or more, with digests of all of them and of the text without them."""
+    line = "concat(run.start, ',', run.length, ',', run.period, '\n')"
+    return runs.periodic_runs(docs).selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        f"sha2(array_join(transform(runs, run -> {line}), ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

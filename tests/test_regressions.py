@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vistalog import cli
-from vistalog.functions.channel import json_value_sql, position_class
+from vistalog.functions.channel import channel_sql, is_json_sql, position_class_sql
 from vistalog.functions.dates import format_epoch_millis
 from vistalog.functions.kv import strict_server_timestamp
 from vistalog.operators import articles, extract
@@ -20,6 +20,10 @@ POSITIONS = {
     '["p","c","s"]["x"]': "invalid",
     '["p","c","s"],1': "invalid",
     '["p","c","s"]]': "invalid",
+    '["p","c","s"]} x': "invalid",
+    "['p','c','s']": "invalid",
+    '["p",NaN,"s"]': "invalid",
+    '["p","c",{"a":1,"a":2}]': "ok",
     '{"a":1}}': "invalid",
     "5 xyz": "invalid",
     "5": "not_array",
@@ -32,10 +36,26 @@ POSITIONS = {
 
 def test_only_one_whole_json_value_is_valid(spark):
     rows = spark.createDataFrame([(p,) for p in POSITIONS], "p string")
-    got = rows.select("p", position_class(F.col("p")).alias("c"), F.expr(f"{json_value_sql('p')} IS NOT NULL").alias("v"))
+    got = rows.selectExpr("p", f"{position_class_sql('p')} AS c", f"{is_json_sql('p')} AS v", f"{channel_sql('p')} AS channel")
     for row in got.collect():
         assert row.c == POSITIONS[row.p], row.p
         assert row.v == (row.c not in ("invalid", "absent")), row.p
+        assert row.channel == ("c" if row.c == "ok" else ""), row.p
+
+
+def test_channels_do_not_depend_on_what_ran_before(spark):
+    lines = spark.createDataFrame([('channel_position:["p","c1",{"a":1,"a":2}]',), ('channel_position:["p","\\u0063\\u0031","s"]',)], "value string")
+    reported = spark.createDataFrame([("c1",)], "reported_channel string")
+    before = extract.channel_events(lines, reported).collect()
+    articles.explode_stream_urls(spark.createDataFrame([("1", "g", "[]")], "_id string, gid string, streams string")).collect()
+    assert len(before) == 2
+    assert extract.channel_events(lines, reported).collect() == before
+
+
+def test_only_strings_are_stream_urls(spark):
+    streams = '[{"stream_url":"5"}, {"stream_url":5}, "{\\"stream_url\\":\\"x\\"}", {"a":{"stream_url":"x"}}, {"stream\\u005furl":"s\\"t"}, null]'
+    docs = spark.createDataFrame([("1", "g", streams)], "_id string, gid string, streams string")
+    assert [r.stream_url for r in articles.explode_stream_urls(docs).orderBy("pos").collect()] == ["5", None, None, None, 's"t', None]
 
 
 def test_repeated_members_keep_a_stream_array_valid(spark):

@@ -1,10 +1,13 @@
-"""Decoding of the ``channel_position`` attribute.
+"""Decoding of the ``channel_position`` attribute and of other JSON text.
 
 ``channel_position`` holds JSON text ``["page", "channel id", "section"]``.
-Only standard JSON counts (double-quoted strings; white space between
-elements is fine).  Parsing uses Spark's variant type, so arrays whose
-elements are not all strings still decode, and nested elements read back as
-their JSON text.
+Only standard JSON counts (double-quoted strings; white space between elements
+is fine; an object may repeat a member).  Elements that are not strings read
+back as their JSON text.  All parsing states its own options, so no session
+setting changes what is valid.
+
+The functions give SQL text and name their input more than once: pass the name
+of a column, so that a longer expression is worked out only once.
 """
 
 from __future__ import annotations
@@ -12,58 +15,67 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vistalog.functions.kv import first_value
-
-def json_value_sql(text: str) -> str:
-    """SQL text of :func:`json_value` for the SQL expression ``text``."""
-    # The parser stops after the first complete value.  Inside an array and an
-    # object whatever follows it breaks one or the other, except a comma and
-    # more values, which the array's size tells.
-    array = f"try_variant_get(try_parse_json('[' || {text} || ']'), '$', 'array<variant>')"
-    member = f"""try_parse_json('{{"v":' || {text} || '}}')"""
-    return f"CASE WHEN size({array}) = 1 AND {member} IS NOT NULL THEN get({array}, 0) END"
+from vistalog.functions.kv import sql_literal
 
+STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-def channel_sql(position: str) -> str:
-    """SQL text of :func:`channel_of_position` for the SQL expression ``position``."""
-    arr = f"try_variant_get({json_value_sql(position)}, '$', 'array<variant>')"
-    return f"CASE WHEN size({arr}) = 3 THEN CAST(get({arr}, 1) AS STRING) ELSE '' END"
+_PLAIN = r'"[^"\\\p{Cntrl}]*"'
+#: The usual form of a position, whose channel needs no JSON parser.
+PLAIN_POSITION = rf'^\[{_PLAIN}, ?"([^"\\\p{{Cntrl}}]*)", ?{_PLAIN}\]\z'
 
 
-def json_value(text: Column) -> Column:
-    """Parsed variant of ``text``; NULL for anything but one valid JSON value."""
-    array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when((F.size(array) == 1) & member.isNotNull(), F.get(array, 0))
+def from_json_sql(text: str, schema: str) -> str:
+    """SQL text: ``text`` parsed as standard JSON; a parser reads one value and ignores what follows."""
+    return f"from_json({text}, '{schema}', {STANDARD_JSON})"
 
 
-def json_array(text: Column) -> Column:
-    """``array<variant>`` when ``text`` is a valid JSON array, else NULL."""
-    return F.try_variant_get(json_value(text), "$", "array<variant>")
+def is_json_sql(text: str) -> str:
+    """SQL text: whether ``text`` is one JSON value and nothing else."""
+    # Inside an array and an object whatever follows the value breaks one or the
+    # other, except a comma and more values, which the array's size tells.
+    array = from_json_sql(f"'[' || {text} || ']'", "array<string>")
+    member = from_json_sql(f"""'{{"v":' || {text} || '}}'""", "map<string,string>")
+    return f"coalesce(size({array}) = 1 AND {member} IS NOT NULL, false)"
 
 
-def channel_of_position(position: Column) -> Column:
-    """Middle element, as text, of a valid 3-element JSON array; else ``''``.
+def channel_sql(position: str) -> str:
+    """SQL text: middle element, as text, of a JSON array of three elements; else ``''``.
 
-    A JSON ``null`` middle element gives NULL, which matches no channel.
+    A JSON ``null`` in the middle gives NULL, which matches no channel.
     """
-    arr = json_array(position)
-    return F.when(F.size(arr) == 3, F.get(arr, 1).cast("string")).otherwise(F.lit(""))
+    array = from_json_sql(position, "array<string>")
+    return (
+        f"CASE WHEN {position} = '' THEN '' "
+        f"WHEN {position} RLIKE {sql_literal(PLAIN_POSITION)} THEN regexp_extract({position}, {sql_literal(PLAIN_POSITION)}, 1) "
+        f"WHEN {_starts_sql(position, '[')} AND {is_json_sql(position)} AND size({array}) = 3 THEN get({array}, 1) ELSE '' END"
+    )
+
 
+def position_class_sql(position: str) -> str:
+    """SQL text: state of a channel position: absent, invalid, not_array, wrong_size or ok."""
+    return (
+        f"CASE WHEN {position} = '' THEN 'absent' WHEN NOT {is_json_sql(position)} THEN 'invalid' "
+        f"WHEN NOT {_starts_sql(position, '[')} THEN 'not_array' "
+        f"WHEN size({from_json_sql(position, 'array<string>')}) <> 3 THEN 'wrong_size' ELSE 'ok' END"
+    )
 
-def channel(line: Column | str) -> Column:
-    """Channel named by the first ``channel_position`` of a log line."""
-    return channel_of_position(first_value(line, "channel_position"))
 
+def _starts_sql(text: str, sign: str) -> str:
+    return f"startswith(trim(LEADING ' \t\n\r' FROM {text}), '{sign}')"
 
-def position_class(position: Column) -> Column:
-    """State of a channel position: absent, invalid, not_array, wrong_size or ok."""
-    parsed = json_value(position)
-    arr = F.try_variant_get(parsed, "$", "array<variant>")
+
+def stream_shape_sql(streams: str) -> str:
+    """SQL text: ``array``, ``object`` or ``invalid``, by what JSON value ``streams`` is."""
     return (
-        F.when(position == "", F.lit("absent"))
-        .when(parsed.isNull(), F.lit("invalid"))
-        .when(arr.isNull(), F.lit("not_array"))
-        .when(F.size(arr) != 3, F.lit("wrong_size"))
-        .otherwise(F.lit("ok"))
+        f"CASE WHEN NOT {is_json_sql(streams)} THEN 'invalid' WHEN {_starts_sql(streams, '[')} THEN 'array' "
+        f"WHEN {_starts_sql(streams, '{')} THEN 'object' ELSE 'invalid' END"
     )
+
+
+def with_marked_strings(text: Column) -> Column:
+    """JSON text whose strings, member names included, all begin with an added ``s``.
+
+    Read as text, the string ``"5"`` and the number 5 look alike; afterwards only
+    strings begin with a letter ``s``.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]|\\.)*+)"', '"s$1"')

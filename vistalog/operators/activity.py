@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.channel import channel as channel_expr
+from vistalog.functions.channel import channel_sql
 from vistalog.functions.dates import report_week_start_date
 from vistalog.functions.kv import first_value, last_value, server_time
 from vistalog.operators.gate import DEFAULT_CLIENT_IDS, DEFAULT_LOG_TYPE, gate_each_day
@@ -36,9 +36,11 @@ def gated_activity(
         last_value(line, "action").alias("action"),
     ]
     cols += [first_value(line, k).alias(k) for k in keys]
-    if with_channel:
-        cols.append(channel_expr(line).alias("channel"))
-    return gate_each_day(lines, dates, log_type, client_ids).select(*cols)
+    gated = gate_each_day(lines, dates, log_type, client_ids)
+    if not with_channel:
+        return gated.select(*cols)
+    with_position = gated.select(*cols, first_value(line, "channel_position").alias("_position"))
+    return with_position.withColumn("channel", F.expr(channel_sql("_position"))).drop("_position")
 
 
 def action_daily_pv_uv(events: DataFrame) -> DataFrame:

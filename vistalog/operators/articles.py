@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vistalog.functions.channel import json_value
+from vistalog.functions.channel import from_json_sql, stream_shape_sql, with_marked_strings
 from vistalog.functions.dates import epoch_millis_text_to_timestamp, format_epoch_millis
 from vistalog.functions.kv import first_value, sql_string
 
@@ -122,20 +122,15 @@ def explode_stream_urls(docs: DataFrame) -> DataFrame:
     member is a JSON string.  Empty arrays, objects and invalid values give
     one row with NULL ``pos`` and ``stream_url``.
     """
-    # An object that repeats a member is still valid JSON.
-    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = json_value(F.col("streams"))
-    arr = F.try_variant_get(parsed, "$", "array<variant>")
-    obj = F.try_variant_get(parsed, "$", "map<string,variant>")
-    shape = F.when(arr.isNotNull(), F.lit("array")).when(obj.isNotNull(), F.lit("object")).otherwise(F.lit("invalid"))
-    exploded = docs.select("_id", "gid", shape.alias("shape"), F.posexplode_outer(arr).alias("pos", "elem"))
-    member = F.try_variant_get(F.col("elem"), "$.stream_url", "variant")
-    is_object = F.try_variant_get(F.col("elem"), "$", "map<string,variant>").isNotNull()
-    url = F.when(
-        is_object & (F.schema_of_variant(member) == F.lit("STRING")),
-        F.try_variant_get(F.col("elem"), "$.stream_url", "string"),
+    shaped = docs.select(
+        "_id", "gid", F.expr(stream_shape_sql("streams")).alias("shape"), with_marked_strings(F.col("streams")).alias("marked")
+    )
+    elements = F.expr(f"CASE WHEN shape = 'array' THEN {from_json_sql('marked', 'array<string>')} END")
+    exploded = shaped.select("_id", "gid", "shape", F.posexplode_outer(elements).alias("pos", "element"))
+    member = F.expr(f"CASE WHEN startswith(element, '{{') THEN {from_json_sql('element', 'sstream_url string')}.sstream_url END")
+    return exploded.select("_id", "gid", "shape", F.col("pos").cast("int").alias("pos"), member.alias("url")).select(
+        "_id", "gid", "shape", "pos", F.expr("CASE WHEN startswith(url, 's') THEN substring(url, 2) END").alias("stream_url")
     )
-    return exploded.select("_id", "gid", "shape", F.col("pos").cast("int").alias("pos"), url.alias("stream_url"))
 
 
 def stream_host_counts(streams: DataFrame) -> DataFrame:

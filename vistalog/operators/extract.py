@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vistalog.functions.channel import channel as channel_expr
+from vistalog.functions.channel import channel_sql
 from vistalog.functions.dates import days_before, report_week_bounds
 from vistalog.functions.kv import (
     first_value,
@@ -95,14 +95,16 @@ def channel_events(lines: DataFrame, reported: DataFrame, column: str = "value")
     (see :func:`vistalog.plans.report.reported_channels`).
     """
     line = F.col(column)
-    decoded = lines.select(
-        line.alias("value"),
-        channel_expr(line).alias("channel"),
-        last_value(line, "action").alias("action"),
-        first_value(line, "mid").alias("mid"),
-        first_value(line, "gid").alias("gid"),
+    decoded = lines.select(line.alias("value"), first_value(line, "channel_position").alias("_position")).select(
+        "value", F.expr(channel_sql("_position")).alias("channel")
+    )
+    return decoded.join(reported, F.col("channel") == F.col("reported_channel"), "left_semi").select(
+        "value",
+        "channel",
+        last_value("value", "action").alias("action"),
+        first_value("value", "mid").alias("mid"),
+        first_value("value", "gid").alias("gid"),
     )
-    return decoded.join(reported, F.col("channel") == F.col("reported_channel"), "left_semi")
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -178,14 +179,64 @@ def test_url_rules(spark):
 
 def test_main_text_of_a_template(spark):
     page = (
-        '<html><body><div class="top">Daily News</div><nav><a href="/">Home</a></nav><div><p>Story {0} begins &amp; goes on<br>here.<p>It <b>ends</b>.</div>'
+        '<html><body><div class="top">Daily News</div><nav><a href="/">Home</a></nav><div><p>Story {0} begins &amp; goes on<br>here.<p>It <b>ends {0}</b>.<p>Follow us!</div>'
         '<div>All rights reserved</div><div id="comments"><p>Reader {0}</p></div><script>"</p>{0}"</script></body></html>'
     )
     rows = [(i, "http://n.example/a", page.format(i)) for i in range(8)]
     rows += [(20, "http://n.example/a", None), (21, None, "<p>Alone"), (22, "http://o.example/", "<!-- x")]
     found = {r.page_id: r.text for r in html_extract.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
-    # The second paragraph is the same on every page, but shares its place with the first.
-    assert found == {**{i: f"Story {i} begins & goes on here.\n\nIt ends." for i in range(8)}, 20: "", 21: "Alone", 22: ""}
+    # The third paragraph is the same on every page.
+    assert found == {**{i: f"Story {i} begins & goes on here.\n\nIt ends {i}." for i in range(8)}, 20: "", 21: "Alone", 22: ""}
+
+
+#: Made-up layouts; ``{0}`` is what varies between pages, and what follows the arrow is the text.
+LAYOUTS = {
+    '<div class="social-science"><p>Body {0}</p></div>': "Body {0}",
+    '<div class="post-header"><h1>Title {0}</h1></div><p>Body {0}</p>': "Title {0}\n\nBody {0}",
+    "<template><div>Card {0}</div></template><button><div>Join {0}</div></button><p>Body {0}</p>": "Body {0}",
+    '<a href="/"><div>Menu {0}</div></a><div><p>Body {0}</p></div>': "Body {0}",
+    "<article>Teaser {0}</article><div>Body {0}</div>": "Teaser {0}\n\nBody {0}",
+    '<div class="site-header">Hi {0}</div><div id="comment-list">No {0}</div><div class="ad">Buy {0}</div><p>Body {0}': "Body {0}",
+    '<form>Find {0}<button>Go</form><p><a href="x">Body</a> goes on {0}<div>and on {0}</div>': "Body goes on {0}\n\nand on {0}",
+}
+
+
+def test_layouts_give_their_article(spark):
+    wanted, rows = {}, []
+    for k, (layout, text) in enumerate(LAYOUTS.items()):
+        for i in range(7):
+            rows.append((10 * k + i, f"http://h{k}.example/{i}", f"<body><div>All pages say so</div>{layout.format(i)}</body>"))
+            wanted[10 * k + i] = text.format(i)
+    pages = spark.createDataFrame([(*row, "clash") for row in rows], "page_id bigint, url string, html string, text string")
+    assert {r.page_id: r.text for r in html_extract.extract_main_text(pages.repartition(5)).collect()} == wanted
+    assert html_extract.extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("sections", [2, 20, 200])
+def test_page_length_does_not_change_what_is_template(spark, sections):
+    def page(i):
+        return "<p>Read our rules</p>" + "".join(f"<h2>Part {i}.{k}</h2><p>Text {i}.{k}</p>" for k in range(sections + i))
+
+    rows = [(i, "http://n.example/", page(i)) for i in range(6)]
+    found = html_extract.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    for row in found:
+        parts = [text for k in range(sections + row.page_id) for text in (f"Part {row.page_id}.{k}", f"Text {row.page_id}.{k}")]
+        assert row.text == "\n\n".join(parts)
+
+
+def test_trees_align_in_order():
+    rng = random.Random(4)
+    for _ in range(300):
+        n = rng.randint(1, 7)
+        places, weights = rng.sample(range(20), n), [rng.randint(1, 5) for _ in range(n)]
+        kept = html_extract.heaviest_in_order(places, weights)
+        rising = [c for r in range(n + 1) for c in itertools.combinations(range(n), r) if [places[k] for k in c] == sorted(places[k] for k in c)]
+        assert tuple(kept) in rising
+        assert sum(weights[k] for k in kept) == max(sum(weights[k] for k in c) for c in rising)
+    wide = "".join(f'<div id="{"".join(chr(97 + int(d)) for d in str(k))}">x</div>' for k in range(3000))
+    begun = time.process_time()
+    assert html_extract.align(html_extract.parse(wide).shape(), html_extract.parse("<p>y</p>" + wide).shape()).count(-1) == 0
+    assert time.process_time() - begun < 1
 
 
 def test_long_footer_below_short_articles_is_template(spark):

@@ -1,21 +1,21 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from few templates.  Each page's tree of block elements
-is aligned with that of the host's reference page by simple tree matching: two
-nodes match if their elements do, and their children are matched in order so
-that as many nodes as possible find a partner.  Repeated siblings, like the
-entries of a menu or the paragraphs of an article, are one slot of the tree.
-
-Over all pages of the host, a slot with the same text nearly everywhere belongs
-to the template, and so does one that is mostly links.  The slots that vary are
-content, except in elements that are never part of the main text (menus,
-sidebars, adverts, forms, comments and the like, by element, class or id).  If a
-page has an ``article`` or ``main`` element with such text, only that counts.
-
-Pages with the same text say nothing about what varies and vote once; those equal
-to the reference page do not vote.  How much text a page shares with it does not
-matter: a short article may stand above a long footer.  Only trees are compared and counted; the pages move
-once, to meet the template of their host.
+Pages of one host come from few templates.  A page's tree of block elements has a
+slot for each kind of child of an element: all entries of a menu are one slot, and
+so are all paragraphs of an article, however many there are.  The tree is aligned
+with that of the host's reference page by simple tree matching: two slots match
+if their elements do, and their children are matched in order so that as many as
+possible find a partner.
+
+Text that stands in the same slot on nearly all pages of the host is template, and
+so are slots that are mostly links.  What varies is content.  Some parts vary and
+are still not the main text, such as menus, adverts, comments and forms; these are
+told by their element or by what their class, id or role says.
+
+Pages with the same text say nothing about what varies and vote once.  How much
+text a page shares with others does not matter: a short article may stand above a
+long footer.  Only trees and counts are moved to find templates; the pages move
+once, to meet that of their host.
 
 Defined results: a null or empty page, and one without main text, gives an
 empty text.  Unclosed and misplaced tags are read leniently.
@@ -46,29 +46,46 @@ BLOCKS = frozenset(
 HIDDEN = frozenset("script style title textarea noscript template iframe object svg select button head".split())
 #: Elements read up to their own end tag, whatever they hold.
 RAW = frozenset("script style title textarea iframe noscript".split())
+#: No end tag closes an element outside of these.
+SEALED = frozenset(["template", "object"])
 #: An open one ends where the next of the group begins.
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("hr br img input meta link area base col embed source track wbr".split())
 OUTSIDE = frozenset("nav aside footer form menu dialog".split())
-#: Words in a class or id that name parts beside the main text.
+#: Words that name parts beside the main text, if a name holds no others than these and the next.
 OUTSIDE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related "
-    "replies respond share sharing sidebar signup skip social sponsor sponsored subscribe widget".split()
+    "gdpr masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion recommended related replies "
+    "respond share sharing sidebar signup skip social sponsor sponsored subscribe widget".split()
 )
-#: A slot is template if so many voting pages have it, and this share of them the same text.
-LEAST_PAGES, SAME_SHARE = 5, 0.8
+#: Words that may stand beside them and say nothing.
+PLAIN_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content global icons inner item items left links list main "
+    "message outer page panel posts region right section site slot stories sub to top unit wrap wrapper".split()
+)
+SITE_HEADERS = frozenset("header site global top main bar container wrapper".split())
+#: Text is template if this share of the pages that fill its slot have it; one page that differs is assumed.
+SAME_SHARE = 0.8
 #: A slot is a menu if this share of its text lies in links.
 LINK_SHARE = 0.6
-#: Beyond so many children, equal elements are one slot even when others lie between.
-MOST_CHILDREN = 64
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMBER = re.compile(r"\d+")
 _ENDS = {tag: re.compile(f"</{tag}", re.I) for tag in RAW}
 
 
+def names_outside(names: str) -> bool:
+    """Whether a class, id or role names a part beside the main text, as ``site-footer`` does but ``social-science`` does not."""
+    for name in names.split():
+        words = {word.lower() for word in _WORD.findall(name)}
+        if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | PLAIN_NAMES or "header" in words and words <= SITE_HEADERS:
+            return True
+    return False
+
+
 @dataclass
 class Page:
     """The slots of a page's tree and its blocks of text, in order."""
@@ -82,95 +99,142 @@ class Page:
     def shape(self) -> str:
         return "\n".join(f"{p} {label}" for p, label in zip(self.parents, self.labels, strict=True))
 
-    def slot_texts(self) -> tuple[list[int], list[int], list[int]]:
-        """For each slot a hash of its text (0: none), its characters, and those in links."""
-        texts: list[list[str]] = [[] for _ in self.labels]
-        links = [0] * len(texts)
-        for slot, text, linked in self.blocks:
-            texts[slot].append(text)
-            links[slot] += linked
-        joined = ["\n".join(t) for t in texts]
-        return [xxhash.xxh3_64_intdigest(t) >> 1 if t else 0 for t in joined], list(map(len, joined)), links
+    def texts(self) -> list[int]:
+        """A hash of each block's text."""
+        return [xxhash.xxh3_64_intdigest(text) >> 1 for _, text, _ in self.blocks]
+
+
+class _Reader:
+    """Reads a page's tags in order; open elements are on a stack with their slots."""
+
+    def __init__(self):
+        self.page = Page()
+        self.slots: list[dict[str, int]] = [{}]  # of the children of each slot, by label
+        self.stack: list[tuple[str, int]] = [("", 0)]
+        self.hidden = self.links = self.linked = 0
+        self.parts: list[str] = []
+
+    def flush(self) -> None:
+        """Ends the current block of text."""
+        text = "".join(self.parts)
+        text = " ".join((html.unescape(text) if "&" in text else text).split())
+        if text:
+            self.page.blocks.append((self.stack[-1][1], text, min(self.linked, len(text))))
+        self.parts, self.linked = [], 0
+
+    def text(self, text: str) -> None:
+        if not self.hidden:
+            self.parts.append(text)
+            if self.links:
+                self.linked += len(text.strip())
+
+    def push(self, tag: str, slot: int) -> None:
+        self.stack.append((tag, slot))
+        self.links += tag == "a"
+        self.hidden += tag in HIDDEN
+
+    def cut(self, size: int) -> None:
+        """Closes all elements but the first ``size``."""
+        for tag, _ in self.stack[size:]:
+            self.links -= tag == "a"
+            self.hidden -= tag in HIDDEN
+        del self.stack[size:]
+
+    def close(self, tag: str) -> None:
+        for k in range(len(self.stack) - 1, 0, -1):
+            if self.stack[k][0] == tag:
+                after = self.stack[k + 1 :] if tag == "a" else []
+                self.cut(k)
+                for open_tag, slot in after:
+                    self.push(open_tag, slot)
+                return
+            if self.stack[k][0] in SEALED:
+                return
+
+    def open_block(self, tag: str, attributes: str) -> None:
+        self.flush()
+        if ("head", 0) in self.stack[:4]:
+            self.close("head")
+        # A link goes on in the next block, unlike a paragraph.
+        top = len(self.stack)
+        while self.stack[top - 1][0] == "a":
+            top -= 1
+        last = self.stack[top - 1][0]
+        if last == "p" or last in HEADINGS and tag in HEADINGS or last in ENDED_BY_NEXT.get(tag, ()):
+            links = len(self.stack) - top
+            self.cut(top - 1)
+            for _ in range(links):
+                self.push("a", self.stack[-1][1])
+        parent = self.stack[-1][1]
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if "=" in attributes else ""
+        linked = "a " if self.links else ""  # a block that is a link is no slot of others
+        label = f"{linked}{tag} {' '.join(_NUMBER.sub('#', names).split())}".strip()
+        slot = self.slots[parent].get(label)
+        if slot is None:
+            slot = self.slots[parent][label] = len(self.page.labels)
+            self.slots.append({})
+            self.page.labels.append(label)
+            self.page.parents.append(parent)
+            # An article may have a header of its own, with its title.
+            main = self.page.inside_main[parent] or tag in ("article", "main")
+            beside = tag in OUTSIDE or tag == "header" and not main
+            if names and tag not in ("article", "main", "body", "html"):
+                beside = beside or names_outside(names)
+            self.page.inside_main.append(main)
+            self.page.outside.append(self.page.outside[parent] or beside)
+        if tag not in VOID:
+            self.push(tag, slot)
 
 
 def parse(source: str) -> Page:
-    page = Page()
-    children: list[list[int]] = [[]]
-    stack: list[tuple[str, int]] = [("", 0)]
-    parts: list[str] = []
-    hidden = links = linked = 0
-
-    def flush() -> None:
-        nonlocal linked
-        if parts:
-            text = "".join(parts)
-            text = " ".join((html.unescape(text) if "&" in text else text).split())
-            if text:
-                page.blocks.append((stack[-1][1], text, min(linked, len(text))))
-            parts.clear()
-        linked = 0
-
-    def add(text: str) -> None:
-        nonlocal linked
-        if not hidden:
-            parts.append(text)
-            if links:
-                linked += len(text.strip())
-
-    at = 0
+    reader, at = _Reader(), 0
     while found := _TOKEN.search(source, at):
         if found.start() > at:
-            add(source[at : found.start()])
-        at = found.end()
-        tag = (found[2] or "").lower()
-        if not tag:
-            continue
+            reader.text(source[at : found.start()])
+        at, tag = found.end(), (found[2] or "").lower()
         if found[1]:
-            if tag == "a":
-                links = max(0, links - 1)
-            elif tag in HIDDEN and tag not in RAW:
-                hidden = max(0, hidden - 1)
-            elif tag in BLOCKS:
-                flush()
-                if any(tag == name for name, _ in stack[1:]):
-                    while stack.pop()[0] != tag:
-                        pass
+            if tag in BLOCKS:
+                reader.flush()
+            if tag in BLOCKS or tag == "a" or tag in HIDDEN and tag not in RAW:
+                reader.close(tag)
         elif tag in RAW:
             end = _ENDS[tag].search(source, at)
             at = end.start() if end else len(source)
-        elif tag in HIDDEN:
-            hidden += 1
-        elif tag == "a":
-            links += 1
+        elif tag in HIDDEN or tag == "a":
+            if tag == "a":
+                reader.close(tag)
+            if not found[3].endswith("/"):
+                reader.push(tag, reader.stack[-1][1])
         elif tag == "br":
-            add(" ")
+            reader.text(" ")
         elif tag in BLOCKS:
-            flush()
-            hidden = links = 0
-            if stack[-1][0] == "p" or stack[-1][0] in "h1 h2 h3 h4 h5 h6".split():
-                stack.pop()
-            if stack[-1][0] in ENDED_BY_NEXT.get(tag, ()):
-                stack.pop()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])).lower() if "=" in found[3] else ""
-            label, parent = f"{tag} {' '.join(names.split())}".strip(), stack[-1][1]
-            near = children[parent][-1:] if len(children[parent]) < MOST_CHILDREN else children[parent]
-            slot = next((k for k in near if page.labels[k] == label), None)
-            if slot is None:
-                slot = len(page.labels)
-                children[parent].append(slot)
-                children.append([])
-                page.labels.append(label)
-                page.parents.append(parent)
-                main = page.inside_main[parent] or tag in ("article", "main")
-                # An article may have a header of its own, with its title.
-                named = tag in OUTSIDE or tag == "header" and not main or bool(names) and tag not in ("article", "main", "body", "html") and not OUTSIDE_NAMES.isdisjoint(_WORD.findall(names))
-                page.inside_main.append(main)
-                page.outside.append(page.outside[parent] or named)
-            if tag not in VOID:
-                stack.append((tag, slot))
-    add(source[at:])
-    flush()
-    return page
+            reader.open_block(tag, found[3])
+    reader.text(source[at:])
+    reader.flush()
+    return reader.page
+
+
+def heaviest_in_order(places: list[int], weights: list[int]) -> list[int]:
+    """Which of the items to keep so that their places rise and their weights add up to most."""
+    rank = {place: k for k, place in enumerate(sorted(places), 1)}
+    best = [(0, -1)] * (len(places) + 1)  # a Fenwick tree of greatest totals, with their last items
+    before = []
+    for item, (place, weight) in enumerate(zip(places, weights, strict=True)):
+        total, last, k = 0, -1, rank[place] - 1
+        while k:
+            if best[k][0] > total:
+                total, last = best[k]
+            k &= k - 1
+        before.append(last)
+        k = rank[place]
+        while k < len(best):
+            best[k] = max(best[k], (total + weight, item))
+            k += k & -k
+    kept, item = [], max(best)[1]
+    while item >= 0:
+        kept.append(item)
+        item = before[item]
+    return kept[::-1]
 
 
 @lru_cache(maxsize=4096)
@@ -185,45 +249,32 @@ def align(shape: str, reference: str) -> tuple[int, ...]:
         return [label for _, label in rows], below
 
     (labels, below), (others, their) = read(shape), read(reference)
-    tables: dict[tuple[int, int], list[list[int]]] = {}
-
-    # Deepest pairs first, so that children are known when their parents are compared.
-    def matched(i: int, j: int) -> int:
-        return tables[i, j][-1][-1] + 1 if (i, j) in tables else 0
-
-    by_label: dict[str, list[int]] = {}
-    for j, label in enumerate(others):
-        by_label.setdefault(label, []).append(j)
-    for i in range(len(labels) - 1, -1, -1):
-        for j in by_label.get(labels[i], ()):
-            table = [[0] * (len(their[j]) + 1)]
-            for a in below[i]:
-                row = [0]
-                for n, b in enumerate(their[j]):
-                    row.append(max(row[n], table[-1][n + 1], table[-1][n] + matched(a, b)))
-                table.append(row)
-            tables[i, j] = table
-    partner = [-1] * len(labels)
-    waiting = [(0, 0)]
-    while waiting:
-        i, j = waiting.pop()
-        partner[i] = j
-        table, m, n = tables[i, j], len(below[i]), len(their[j])
-        while m and n:
-            if table[m][n] == table[m - 1][n]:
-                m -= 1
-            elif table[m][n] == table[m][n - 1]:
-                n -= 1
-            else:
-                m, n = m - 1, n - 1
-                waiting.append((below[i][m], their[j][n]))
+    # Slots below one parent differ in their labels, so each has one possible partner.
+    possible, met = [-1] * len(labels), [0]
+    possible[0] = 0
+    for i in met:
+        known = {others[b]: b for b in their[possible[i]]}
+        for a in below[i]:
+            if (b := known.get(labels[a], -1)) >= 0:
+                possible[a] = b
+                met.append(a)
+    size, kept = [1] * len(labels), [[] for _ in labels]
+    for i in reversed(met):
+        both = [a for a in below[i] if possible[a] >= 0]
+        kept[i] = [both[k] for k in heaviest_in_order([possible[a] for a in both], [size[a] for a in both])]
+        size[i] += sum(size[a] for a in kept[i])
+    partner, matched = [-1] * len(labels), [0]
+    for i in matched:
+        partner[i] = possible[i]
+        matched += kept[i]
     return tuple(partner)
 
 
-def main_text(page: Page, template: set[int]) -> str:
-    """The blocks outside ``template`` slots and outside named parts, inside the main element if that has any."""
-    kept = [(slot, text) for slot, text, _ in page.blocks if slot not in template and not page.outside[slot]]
-    return "\n\n".join([text for slot, text in kept if page.inside_main[slot]] or [text for _, text in kept])
+def main_text(page: Page, template: set[tuple[int, int]], menus: set[int]) -> str:
+    """The blocks that are not template (a slot and a text), not in menus, and not in parts beside the main text."""
+    blocks = zip(page.blocks, page.texts(), strict=True)
+    kept = [text for (slot, text, _), key in blocks if not page.outside[slot] and slot not in menus and (slot, key) not in template]
+    return "\n\n".join(kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -233,54 +284,61 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def trees(batches):
         for batch in portions(batches):
             read = [parse(h or "") for h in batch.column("html").to_pylist()]
-            texts, sizes, links = zip(*(page.slot_texts() for page in read), strict=True) if read else ((), (), ())
+            lists = [
+                [page.texts() for page in read],
+                [[slot for slot, _, _ in page.blocks] for page in read],
+                [[len(text) for _, text, _ in page.blocks] for page in read],
+                [[linked for _, _, linked in page.blocks] for page in read],
+            ]
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("host"),
-                    pa.array([page.shape() for page in read], pa.string()),
-                    *(pa.array(list(x), pa.list_(pa.int64())) for x in (texts, sizes, links)),
-                ],
-                names=["host", "shape", "texts", "sizes", "links"],
+                [batch.column("host"), pa.array([page.shape() for page in read], pa.string()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
+                names=["host", "shape", "texts", "slots", "sizes", "links"],
             )
 
-    columns = "host string, shape string, texts array<bigint>, sizes array<bigint>, links array<bigint>"
+    columns = "host string, shape string, texts array<bigint>, slots array<bigint>, sizes array<bigint>, links array<bigint>"
     trees_of = pages.select("host", "html").mapInArrow(trees, columns)
     # The page with the largest tree shows most of the template.
     # Written down, so that both joins below deal a host's pages out anew and can split those of a large one.
     references = settle(
-        trees_of.groupBy("host")
-        .agg(F.max(F.struct(F.length("shape"), "shape", "texts")).alias("r"))
-        .select("host", F.col("r.shape").alias("reference"), F.col("r.texts").alias("reference_texts"))
+        trees_of.groupBy("host").agg(F.max(F.struct(F.length("shape"), "shape")).alias("r")).select("host", F.col("r.shape").alias("reference"))
     )
 
     def votes(batches):
         for batch in portions(batches):
             out = []
-            for host, shape, texts, sizes, links, reference, theirs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for host, shape, reference, *blocks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 partner = align(shape, reference)
-                same = [j >= 0 and t != 0 and t == theirs[j] for t, j in zip(texts, partner, strict=True)]
-                copy = shape == reference and texts == theirs
-                out += [
-                    (host, j, int(not copy), int(s and not copy), n, linked)
-                    for j, s, n, linked in zip(partner, same, sizes, links, strict=True)
-                    if j >= 0 and n
-                ]
+                page: dict[tuple[int, int], list[int]] = {}
+                for text, slot, size, linked in zip(*blocks, strict=True):
+                    if (j := partner[slot]) >= 0:
+                        page[j, text] = [1, 0, 0]
+                        filled = page.setdefault((j, -1), [1, 0, 0])
+                        filled[1] += size
+                        filled[2] += linked
+                out += [(host, j, text, *counts) for (j, text), counts in page.items()]
             rows = list(zip(*out, strict=True)) or [()] * 6
             types = [pa.string(), *[pa.int64()] * 5]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(r, t) for r, t in zip(rows, types, strict=True)], names=["host", "slot", "votes", "same", "size", "linked"]
+                [pa.array(r, t) for r, t in zip(rows, types, strict=True)], names=["host", "slot", "text", "pages", "size", "linked"]
             )
 
-    constant = (F.col("votes") >= LEAST_PAGES) & (F.col("same") >= SAME_SHARE * F.col("votes"))
-    templates = (
+    # The text -1 stands for the slot as a whole.
+    counts = settle(
         trees_of.distinct()
         .join(references, "host")
-        .mapInArrow(votes, "host string, slot bigint, votes bigint, same bigint, size bigint, linked bigint")
-        .groupBy("host", "slot")
-        .agg(*(F.sum(c).alias(c) for c in ("votes", "same", "size", "linked")))
-        .filter(constant | (F.col("linked") >= LINK_SHARE * F.col("size")))
-        .groupBy("host")
-        .agg(F.collect_list("slot").alias("template"))
+        .select("host", "shape", "reference", "texts", "slots", "sizes", "links")
+        .mapInArrow(votes, "host string, slot bigint, text bigint, pages bigint, size bigint, linked bigint")
+        .groupBy("host", "slot", "text")
+        .agg(*(F.sum(c).alias(c) for c in ("pages", "size", "linked")))
+        .filter("text = -1 OR pages > 1")
+    )
+    filled = counts.filter("text = -1").select("host", "slot", F.col("pages").alias("filled"))
+    constant = counts.filter("text <> -1").join(filled, ["host", "slot"]).filter(F.col("pages") >= SAME_SHARE * (F.col("filled") + 1))
+    menus = counts.filter((F.col("text") == -1) & (F.col("linked") >= LINK_SHARE * F.col("size")))
+    templates = (
+        constant.select("host", "slot", "text").unionByName(menus.select("host", "slot", "text")).groupBy("host").agg(
+            F.collect_list(F.struct("slot", "text")).alias("template")
+        )
     )
     known = settle(references.select("host", "reference").join(templates, "host"))
 
@@ -289,8 +347,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for source, reference, template in zip(*(batch.column(c).to_pylist() for c in ("html", "reference", "template")), strict=True):
                 page = parse(source or "")
-                partner = align(page.shape(), reference) if template else ()
-                texts.append(main_text(page, {k for k, j in enumerate(partner) if j in set(template)}))
+                constant, menus = set(), set()
+                if template:
+                    slot_of = {j: k for k, j in enumerate(align(page.shape(), reference)) if j >= 0}
+                    found = [(slot_of[part["slot"]], part["text"]) for part in template if part["slot"] in slot_of]
+                    constant, menus = set(found), {slot for slot, text in found if text == -1}
+                texts.append(main_text(page, constant, menus))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id").cast(pa.int64()), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
             )

@@ -66,8 +66,9 @@ def rows():
     return rows + rows[50:60]
 
 
-def test_phrases_match_a_plain_count(spark, rows):
-    found = collocations.collocations(spark.createDataFrame(rows, DOCS).repartition(3), least=12, top=40)
+@pytest.mark.parametrize("width", [64, 48, 9])  # with few bits, most phrases share a fingerprint
+def test_phrases_match_a_plain_count(spark, rows, width):
+    found = collocations.collocations(spark.createDataFrame(rows, DOCS).repartition(3), least=12, top=40, width=width)
     expected = by_hand(rows, 12, 40)
     assert len(expected) > 60
     assert sorted(tuple(r) for r in found.collect()) == expected

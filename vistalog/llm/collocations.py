@@ -5,15 +5,18 @@ two to five neighbouring words of a piece; everything is counted per language.
 
 Every phrase is known by a fingerprint: a polynomial over its words' own
 polynomials, taken from running sums, so a text costs a few array operations
-whatever the number of phrases.  Only fingerprints and counts are shuffled, and
-fewer with each pass over the texts: a phrase can only be frequent if its words
-are, and a longer one only if its pairs are.  What was frequent so far goes to
-the tasks as a bitmap of fixed size (:data:`FILTER_BITS`).  Two fingerprints may
-share a bit, which costs a little work and changes no result.
-
-The last pass writes out frequent phrases.  Each task keeps a pointer to one
-occurrence of each fingerprint and compares all others with the text there,
-word for word; the final counts are sums over equal texts, not fingerprints.
+whatever the number of phrases.  The shuffle adds up fingerprints, not texts.  A
+phrase can only be frequent if its words are, and a longer one only if its pairs
+are, so words are counted first, then pairs, then the rest.  What was frequent so
+far goes to the tasks as a filter of fixed size (:data:`FILTER_BITS`), which may
+let others pass as well; that costs a little work and changes no result.
+
+With each fingerprint travels a pointer to the texts where it was
+seen: one of 128 groups.  In the last pass only texts of that group write out the
+phrase, so frequent phrases become text once and others never.  What is added up
+for each occurrence is not 1 but a weight that follows from the words.  A sum that
+the phrase's own weight does not divide shows that two phrases share a
+fingerprint, and those are counted again by their texts.
 
 Defined results: a null text is empty; a null language is ``und``; repeated
 rows count again; a table without frequent phrases gives no rows.
@@ -21,6 +24,7 @@ rows count again; a table without frequent phrases gives no rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -34,12 +38,17 @@ from vistalog.llm.text_arrays import WHITE, joined, mix, portions, slices, text_
 from vistalog.operators.components import settle
 
 LONGEST = 5
-#: Bits of the filter that tells tasks what was frequent so far: 8 MB.
-FILTER_BITS = 1 << 26
+#: Bits of the filter that tells tasks what was frequent so far (8 MB), and how many each fingerprint sets.
+FILTER_BITS, SET_BITS = 1 << 26, 3
 BITMAP_BITS = 32768  # of each row that bitmap_construct_agg makes
-#: Bytes of text whose phrases are counted together before they are shuffled.
-COUNTED_BYTES = 8 << 20
-
+#: Each occurrence weighs this much and up to as much again.
+WEIGHT = 1 << 20
+#: Text groups; a pointer is spread over a fingerprint's bytes.
+GROUPS, SPREAD = 128, 0x0101010101010101
+#: Bytes of text whose phrases are found together.
+SLICE_BYTES = 4 << 20
+#: Phrases of a task that are summed up before it hands them on.
+HELD_PHRASES = 500_000
 #: Products may pass 64 bits.
 SCORE = "CAST(1000 * a AS DECIMAL(19)) * CAST(n AS DECIMAL(19)) div (CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(19)))"
 
@@ -59,13 +68,17 @@ class Phrases:
     places: np.ndarray  # equal for two words of the same piece
     owners: np.ndarray  # the text of each word
     languages: np.ndarray  # a code for each text's language
+    groups: np.ndarray  # of each text, by its content
+    width: int  # bits of a fingerprint
 
     @classmethod
-    def of(cls, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> Phrases:
+    def of(cls, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, width: int) -> Phrases:
         found = words_of(data, offsets, WHITE | BREAKS)
         owners = np.repeat(np.arange(len(languages)), np.diff(found.first))
         places = np.cumsum(BREAKS[found.data])[found.starts] + owners if len(owners) else owners
-        return cls(found.data, found.ends - found.starts, found.hashes, places, owners, languages)
+        edges = offsets - offsets[0]
+        groups = found.runs.of(edges[:-1], edges[1:]) % np.uint64(GROUPS)
+        return cls(found.data, found.ends - found.starts, found.hashes, places, owners, languages, groups, width)
 
     def within(self, size: int) -> np.ndarray:
         """First words of all phrases of ``size`` words."""
@@ -74,7 +87,15 @@ class Phrases:
 
     def fingerprints(self, size: int) -> np.ndarray:
         """A fingerprint of ``size`` words and their language, for each first word."""
-        return mix(joined(self.hashes, size) + self.languages[self.owners] * np.uint64(2 * size + 1))
+        whole = mix(joined(self.hashes, size) + self.languages[self.owners] * np.uint64(2 * size + 1))
+        return whole >> np.uint64(64 - self.width)
+
+    def weights(self, at: np.ndarray, size: int) -> np.ndarray:
+        """A number that follows from ``size`` words and their language, but not from the fingerprint."""
+        code = self.languages[self.owners[at]]
+        for k in range(size):
+            code = code * np.uint64(3) + (self.hashes[at + k] >> np.uint64(7))
+        return WEIGHT + (mix(code) % np.uint64(WEIGHT)).astype(np.int64)
 
     def words(self) -> tuple[np.ndarray, list[bytes]]:
         """A number for each word, and the lower-case word that each number stands for."""
@@ -85,29 +106,45 @@ class Phrases:
         return found.indices.to_numpy(), found.dictionary.to_pylist()
 
 
-def passes(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
-    at = fingerprints % np.uint64(len(bits) * 8)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the filter."""
+    found = np.ones(len(keys), dtype=bool)
+    for k in range(SET_BITS):
+        at = (keys >> np.uint64(19 * k)) % np.uint64(len(bits) * 8)
+        found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return found
 
 
-def candidates(phrases: Phrases, size: int, parts: int, bits: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """First words and fingerprints of phrases of ``size`` words whose parts of ``parts`` words pass the filter."""
-    at = phrases.within(size)
-    if bits is not None:
-        frequent = passes(bits, phrases.fingerprints(parts))
-        for k in range(size - parts + 1):
-            at = at[frequent[at + k]]
-    return at, phrases.fingerprints(size)[at]
+def make_filter(keys: DataFrame) -> np.ndarray:
+    """A filter of all values of ``key``; its size does not depend on their number."""
+    places = [F.pmod(F.shiftrightunsigned("key", 19 * k), F.lit(FILTER_BITS)) for k in range(SET_BITS)]
+    maps = (
+        keys.select(F.explode(F.array(*places)).alias("at"))
+        .groupBy(F.floor(F.col("at") / BITMAP_BITS).alias("part"))
+        .agg(F.bitmap_construct_agg(F.col("at") % BITMAP_BITS).alias("bits"))
+    )
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for part, found in maps.collect():
+        begin = part * (BITMAP_BITS // 8)
+        bits[begin : begin + len(found)] = np.frombuffer(found, dtype=np.uint8)
+    return bits
+
 
+def _firsts(places: np.ndarray, distinct: int) -> np.ndarray:
+    """Where each number from 0 to ``distinct`` is first found in ``places``."""
+    firsts = np.zeros(distinct, dtype=np.int64)
+    firsts[places[::-1]] = np.arange(len(places))[::-1]
+    return firsts
 
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Phrases, np.ndarray]]:
-    """Phrases and languages of texts, of about :data:`COUNTED_BYTES` at a time."""
+
+def _slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[Phrases, np.ndarray]]:
+    """Phrases and languages of texts, of about :data:`SLICE_BYTES` at a time."""
     for batch in portions(batches, 20_000):
         data, offsets = text_buffers(batch["text"])
         codes = batch["language"].to_numpy(zero_copy_only=False).view(np.uint64)
         names = np.asarray(batch["lang"].to_pylist(), dtype=object)
-        for begin, end in slices(offsets, COUNTED_BYTES):
-            yield Phrases.of(data, offsets[begin : end + 1], codes[begin:end]), names[begin:end]
+        for begin, end in slices(offsets, SLICE_BYTES):
+            yield Phrases.of(data, offsets[begin : end + 1], codes[begin:end], width), names[begin:end]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -115,37 +152,56 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string"), lang.alias("lang"), F.xxhash64(lang).alias("language"))
 
 
-def count_fingerprints(
-    texts: DataFrame, sizes: Sequence[int], parts: int = 0, bits: np.ndarray | None = None
+def frequent_fingerprints(
+    texts: DataFrame, width: int, least: int, sizes: Sequence[int], part: int = 0, bits: np.ndarray | None = None
 ) -> DataFrame:
-    """``fingerprint, n`` of all phrases of the given ``sizes`` whose parts pass the filter."""
+    """``fingerprint, weight, text_group`` of all phrases found ``least`` times or more, and of some others.
+
+    They have one of ``sizes`` words, and all their parts of ``part`` words pass the filter.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases, _ in _slices(batches):
+        for phrases, _ in _slices(batches, width):
+            frequent = passes(bits, phrases.fingerprints(part)) if part else None
             for size in sizes:
-                places, keys = pd.factorize(candidates(phrases, size, parts, bits)[1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(np.bincount(places, minlength=len(keys)))],
-                    ["fingerprint", "n"],
-                )
+                at = phrases.within(size)
+                for k in range(size - part + 1 if part else 0):
+                    at = at[frequent[at + k]]
+                places, keys = pd.factorize(phrases.fingerprints(size)[at])
+                groups = phrases.groups[phrases.owners[at[_firsts(places, len(keys))]]]
+                weights = np.bincount(places, phrases.weights(at, size), len(keys))
+                columns = [keys.view(np.int64), weights.astype(np.int64), groups.astype(np.int8)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["fingerprint", "weight", "text_group"])
 
-    return texts.mapInArrow(count, "fingerprint bigint, n bigint").groupBy("fingerprint").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "fingerprint bigint, weight bigint, text_group tinyint")
+    summed = counted.groupBy("fingerprint").agg(F.sum("weight").alias("weight"), F.min("text_group").alias("text_group"))
+    return settle(summed.filter(F.col("weight") >= least * WEIGHT))
 
 
-def frequent_bits(counts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the fingerprints counted ``least`` times or more; at most :data:`FILTER_BITS` in all."""
-    # Fingerprints are unsigned in numpy; the filter's size is a power of two, so both remainders agree.
-    at = F.pmod("fingerprint", F.lit(FILTER_BITS))
-    maps = (
-        counts.filter(F.col("n") >= least)
-        .groupBy(F.floor(at / BITMAP_BITS).alias("part"))
-        .agg(F.bitmap_construct_agg(at % BITMAP_BITS).alias("bits"))
-    )
-    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
-    for part, found in maps.collect():
-        begin = part * (BITMAP_BITS // 8)
-        bits[begin : begin + len(found)] = np.frombuffer(found, dtype=np.uint8)
-    return bits
+def written_phrases(texts: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
+    """``fingerprint, lang, phrase, amount``: the weight of phrases that the filter points to, and all words as ``''``."""
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for phrases, names in _slices(batches, width):
+            ids, known = phrases.words()
+            codes, langs = pd.factorize(names)
+            totals = np.bincount(codes, np.bincount(phrases.owners, minlength=len(names)), len(langs))
+            rows = [(0, lang, b"", int(n)) for lang, n in zip(langs, totals, strict=True)]
+            for size in range(1, LONGEST + 1):
+                at, keys = phrases.within(size), phrases.fingerprints(size)
+                at = at[passes(bits, keys[at] ^ (phrases.groups[phrases.owners[at]] * np.uint64(SPREAD)))]
+                spoken = codes[phrases.owners[at]]
+                at = at[_by_text([spoken, *[ids[at + k] for k in range(size)]], keys[at])[0]]
+                said = [b" ".join([known[i] for i in ids[a : a + size]]) for a in at.tolist()]
+                lang = langs[codes[phrases.owners[at]]]
+                rows += zip(keys[at].view(np.int64).tolist(), lang, said, phrases.weights(at, size).tolist(), strict=True)
+            columns = zip(*rows, strict=True)
+            types = [pa.int64(), pa.string(), pa.binary(), pa.int64()]
+            found = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+            found[2] = found[2].cast(pa.string())
+            yield pa.RecordBatch.from_arrays(found, ["fingerprint", "lang", "phrase", "amount"])
+
+    return texts.mapInArrow(write, "fingerprint bigint, lang string, phrase string, amount bigint")
 
 
 def _by_text(columns: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +210,7 @@ def _by_text(columns: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, n
     ``columns`` say what an occurrence really is: its words and language.
     """
     places, distinct = pd.factorize(keys)
-    pointers = np.zeros(len(distinct), dtype=np.int64)
-    pointers[places[::-1]] = np.arange(len(keys))[::-1]
+    pointers = _firsts(places, len(distinct))
     same = np.ones(len(keys), dtype=bool)
     for column in columns:
         same &= column == column[pointers[places]]
@@ -167,54 +222,67 @@ def _by_text(columns: list[np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, n
     return np.concatenate([pointers, others[first]]), np.concatenate([counts, n])
 
 
-def phrase_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``lang, phrase, n`` of all phrases and words that pass the filter; the phrase ``''`` counts all words."""
+def counted_by_text(texts: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
+    """``lang, phrase, n`` of all phrases whose fingerprint passes the filter, each counted by its own text."""
+
+    def rows(counts: Counter) -> pa.RecordBatch:
+        langs, phrases = zip(*counts, strict=True) if counts else ([], [])
+        columns = [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(counts.values(), pa.int64())], ["lang", "phrase", "n"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases, names in _slices(batches):
+        held = Counter()
+        for phrases, names in _slices(batches, width):
             ids, known = phrases.words()
             codes, langs = pd.factorize(names)
-            totals = np.bincount(codes, np.bincount(phrases.owners, minlength=len(names)), len(langs))
-            lang, found, n = [langs], [b""] * len(langs), [totals.astype(np.int64)]
             for size in range(1, LONGEST + 1):
                 at, keys = phrases.within(size), phrases.fingerprints(size)
                 at = at[passes(bits, keys[at])]
                 spoken = codes[phrases.owners[at]]
                 firsts, counts = _by_text([spoken, *[ids[at + k] for k in range(size)]], keys[at])
-                lang.append(langs[spoken[firsts]])
-                found += [b" ".join([known[i] for i in ids[a : a + size]]) for a in at[firsts]]
-                n.append(counts)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate(lang), pa.string()),
-                    pa.array(found, pa.binary()).cast(pa.string()),
-                    pa.array(np.concatenate(n)),
-                ],
-                ["lang", "phrase", "n"],
-            )
+                words = np.stack([ids[at[firsts] + k] for k in range(size)], axis=1).tolist()
+                for lang, said, n in zip(langs[spoken[firsts]], words, counts.tolist(), strict=True):
+                    held[lang, b" ".join([known[i] for i in said])] += n
+            if len(held) > HELD_PHRASES:
+                yield rows(held)
+                held = Counter()
+        yield rows(held)
 
     written = texts.mapInArrow(write, "lang string, phrase string, n bigint")
     return written.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, width: int = 48) -> DataFrame:
     """``lang, phrase, n`` of all words and phrases found ``least`` times or more, and ``''`` with all words."""
-    texts = _texts(docs)
-    words = frequent_bits(count_fingerprints(texts, [1]), least)
-    pairs = frequent_bits(count_fingerprints(texts, [2], 1, words), least)
-    longer = frequent_bits(count_fingerprints(texts, range(3, LONGEST + 1), 2, pairs), least)
-    return phrase_counts(texts, words | pairs | longer).filter((F.col("n") >= least) | (F.col("phrase") == ""))
-
-
-def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
+    texts, key = _texts(docs), F.col("fingerprint").alias("key")
+    words = frequent_fingerprints(texts, width, least, [1])
+    pairs = frequent_fingerprints(texts, width, least, [2], 1, make_filter(words.select(key)))
+    longer = frequent_fingerprints(texts, width, least, range(3, LONGEST + 1), 2, make_filter(pairs.select(key)))
+    counts = words.unionByName(pairs).unionByName(longer)
+    pointers = counts.select(F.col("fingerprint").bitwiseXOR(F.col("text_group") * F.lit(SPREAD)).alias("key"))
+
+    written = settle(written_phrases(texts, width, make_filter(pointers)))
+    totals = written.filter("phrase = ''").groupBy("lang", "phrase").agg(F.sum("amount").alias("n"))
+    texts_of = F.count(F.lit(1)).over(Window.partitionBy("fingerprint"))
+    phrases = written.filter("phrase <> ''").distinct().join(counts, "fingerprint").withColumn("texts", texts_of)
+    alone = (F.col("texts") == 1) & (F.col("weight") % F.col("amount") == 0)
+    found = totals.unionByName(phrases.filter(alone).selectExpr("lang", "phrase", "weight div amount AS n"))
+    shared = settle(phrases.filter(~alone).select(key).distinct())
+    if not shared.isEmpty():
+        found = found.unionByName(counted_by_text(texts, width, make_filter(shared))).distinct()
+    return found.filter((F.col("n") >= least) | (F.col("phrase") == ""))
+
+
+def collocations(docs: DataFrame, least: int = 100, top: int = 2000, width: int = 48) -> DataFrame:
     """The ``top`` phrases of each language: ``lang, rank, phrase, a, l, r, n, score``.
 
     ``a`` occurrences among ``n`` words are compared with what the parts of the
     phrase, found ``l`` and ``r`` times, would give by chance: the score is
     1000 times that ratio for the cut that gives the least.  Phrases inside a
-    longer one that is found just as often are left out.
+    longer one that is found just as often are left out.  ``width`` is the size of
+    a fingerprint in bits; the result is the same for any.
     """
-    counts = settle(frequent_phrases(docs, least))
+    counts = settle(frequent_phrases(docs, least, width))
     words = F.split("phrase", " ")
     phrases = counts.filter("phrase <> ''").withColumn("size", F.size(words)).filter("size > 1")
 

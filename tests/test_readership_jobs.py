@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
 from tests.oracle import assert_same
-from vistalog.operators import readership, text_search
+from vistalog.operators import articles, readership, text_search
 from vistalog.plans import readership_jobs
 
 NAMES = ["search_demand_coverage", "co_viewed_articles", "watched_term_traffic", "article_version_views", "story_reach"]
@@ -52,3 +53,14 @@ def test_a_line_belongs_to_the_version_of_its_moment(spark):
     days = ["2025-06-02", "2025-06-03", "2025-06-04"]
     found = {(r.gid, r.version_time): (r.views, r.clicks, r.visitors) for r in readership.article_version_views(events, docs, days).collect()}
     assert found == {("g", midnight): (1, 0, 1), ("g", midnight + 1000): (2, 0, 2), ("old", 5): (4, 0, 3)}
+
+
+def test_long_watch_lists_are_searched_together(spark):
+    words = [f"word{i}x" for i in range(10_000)] + ["wor", "a\nb", "Übung", "x#y", "c.t"]
+    texts = ["word9999x!", "word9999", "a\nb", "übung", "Übungen", "x#y", "cat", "c", None, "two w", "w ord"]
+    docs = spark.createDataFrame([(str(i), "g", "s", text, None) for i, text in enumerate(texts)], "_id string, gid string, source string, t string, u string")
+    begun = time.monotonic()
+    for skipped, expected in (("", {0, 1, 2, 4, 5, 6}), ("wor", {0, 2, 4, 5, 6})):
+        terms = [(i, word) for i, word in enumerate(words) if word != skipped]
+        assert {int(r._id) for r in articles.keyword_any(docs, terms, "s", ("t", "u")).collect()} == expected
+    assert time.monotonic() - begun < 20

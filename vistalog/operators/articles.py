@@ -7,6 +7,7 @@ needed; the watch list is a configuration table that becomes part of the plan.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,10 @@ from pyspark.sql.window import Window
 from vistalog.functions.channel import from_json_sql, stream_shape_sql, with_marked_strings
 from vistalog.functions.dates import epoch_millis_text_to_timestamp, format_epoch_millis
 from vistalog.functions.kv import first_value, sql_string
+from vistalog.operators.text_search import any_of_regex
 
+#: What makes a term more than the characters that it is written in.
+SIGNS = re.compile(r"[\\^$.|?*+()\[\]{}]")
 TEXT_FIELDS = ("title", "summary", "content")
 ARTICLE_COLUMNS = ("_id", "gid", "source", "news_source", "title", "summary", "content", "update_time", "streams")
 
@@ -58,11 +62,19 @@ def keyword_hits(
 def keyword_any(
     docs: DataFrame, terms: Sequence[tuple[int, str]], source: str, fields: Sequence[str] = TEXT_FIELDS
 ) -> DataFrame:
-    """Documents of ``source`` matching any (field, term) pair, each once."""
-    any_hit = " OR ".join(
-        f"coalesce(`{f}` RLIKE {sql_string(pattern)}, false)" for f in fields for _, pattern in terms
-    ) or "false"
-    return docs.filter(F.col("source") == F.lit(source)).filter(F.expr(any_hit)).select("_id", "gid", "source")
+    """Documents of ``source`` matching any (field, term) pair, each once.
+
+    Terms without signs of a regular expression are searched together, so a long
+    list of words costs little more than a short one.
+    """
+    plain = [pattern for _, pattern in terms if pattern and not SIGNS.search(pattern)]
+    patterns = [pattern for _, pattern in terms if not pattern or SIGNS.search(pattern)]
+    patterns += [any_of_regex(plain)] if plain else []
+    found = F.lit(False)
+    for field in fields:
+        for pattern in patterns:
+            found = found | F.coalesce(F.col(field).rlike(pattern), F.lit(False))
+    return docs.filter(F.col("source") == F.lit(source)).filter(found).select("_id", "gid", "source")
 
 
 def keyword_hit_counts(

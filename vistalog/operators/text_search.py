@@ -9,10 +9,13 @@ with those texts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vistalog.functions.kv import quote_regex
+
 RUN_LENGTH = 4
 _PADDING = "\0" * (RUN_LENGTH - 1)
 _RUNS = f"(?s)(?=(.{{{RUN_LENGTH}}}))"
@@ -55,6 +58,26 @@ def texts_with_words(docs: DataFrame, words: DataFrame, key: str, fields: Sequen
     return possible.join(docs.select(key, *fields), key).filter(contained).select("word", key)
 
 
+def any_of_regex(words: Sequence[str]) -> str:
+    """A regular expression that finds any of many words, which may not be empty.
+
+    Words with the same beginning share it, so at each place of a text only those
+    that may follow are tried, not all words in turn.
+    """
+    words, parts, at = sorted(set(words)), [], 0
+    while at < len(words):
+        end = at + 1
+        while end < len(words) and words[end][0] == words[at][0]:
+            end += 1
+        group = words[at:end]
+        shared = commonprefix([group[0], group[-1]])
+        # Where the beginning is a word itself, longer words say nothing more.
+        rest = "" if shared == group[0] else any_of_regex([word[len(shared) :] for word in group])
+        parts.append(quote_regex(shared) + rest)
+        at = end
+    return f"(?:{'|'.join(parts)})"
+
+
 def search_demand(searches: DataFrame, snapshot: DataFrame) -> DataFrame:
     """``kw, searches, visitors, articles`` of every searched word; ``articles`` counts those that contain it."""
     asked = (

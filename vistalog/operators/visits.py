@@ -138,3 +138,47 @@ def topic_popularity(events: DataFrame) -> DataFrame:
             F.count_distinct(F.when(clicked, F.col("mid"))).alias("clickers"),
         )
     )
+
+
+#: From the preview of a broadcast to sharing it.
+LIVE_STEPS = ("live_preview_entrance_click", "live_room", "bubble_click", "live_share")
+
+
+def live_viewer_funnel(events: DataFrame, hours: int = 24) -> DataFrame:
+    """``event_date, step, action, visitors``: how many go on from one of :data:`LIVE_STEPS` to the next.
+
+    A path begins with the first step and takes later lines of the same visitor
+    in order, each at a later second, within ``hours``.  It counts for the day on
+    which it begins.  A share must have succeeded.
+
+    Walking back in time, every line learns when the rest of its path can end at
+    the earliest, so a visitor's lines are sorted and passed once for each step.
+    """
+    time = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), strict_server_timestamp("server_time"))
+    wanted = F.col("action").isin(*LIVE_STEPS) & ((F.col("action") != LIVE_STEPS[3]) | (F.col("status") == "1"))
+    step = F.array_position(F.array(*map(F.lit, LIVE_STEPS)), F.col("action")).cast("int")
+    seen = (
+        _timed(events)
+        .filter(wanted & (F.col("mid") != SHARED_VISITOR))
+        .select("event_date", "mid", step.alias("step"), time.alias("t"))
+        .distinct()
+        .withColumn("reach", F.array("t"))
+    )
+    # reach[k] is the earliest second at which a path from this line is k steps further.
+    later = Window.partitionBy("mid").orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, -1)
+    for at in (3, 2, 1):
+        following = F.min(F.when(F.col("step") == at + 1, F.col("reach"))).over(later)
+        reach = F.concat(F.array("t"), F.coalesce(following, F.array()))
+        seen = seen.withColumn("reach", F.when(F.col("step") == at, reach).otherwise(F.col("reach")))
+    in_time = F.size(F.filter("reach", lambda t: t <= F.col("t") + hours * 3600))
+    return (
+        seen.filter("step = 1")
+        .groupBy("event_date", "mid")
+        .agg(F.max(in_time).alias("reached"))
+        .groupBy("event_date")
+        .agg(*[F.count_if(F.col("reached") >= k).alias(f"s{k}") for k in range(1, 5)])
+        .select("event_date", F.inline(F.array(*[
+            F.struct(F.lit(k).alias("step"), F.lit(action).alias("action"), F.col(f"s{k}").alias("visitors"))
+            for k, action in enumerate(LIVE_STEPS, 1)
+        ])))
+    )

@@ -358,3 +358,11 @@ def test_every_text_meets_the_next(odd_docs):
     found = fingerprints.with_next_text(odd_docs).collect()
     got = sorted((r.doc_id if r.doc_id is not None else -1, r.text, r.next_text) for r in found)
     assert got == sorted((*row, following[1]) for row, following in zip(rows, [*rows[1:], rows[0]], strict=True))
+
+
+def test_frequencies_name_each_pretoken_of_a_text_once():
+    found = pretokens_of(["a b a b b", "", " b c"], None)
+    keys, where, places = found.distinct()
+    text, pretoken, n = token_counts.frequencies(found, places, len(keys))
+    counted = {(int(t), found.string(where[p])): int(k) for t, p, k in zip(text, pretoken, n, strict=True)}
+    assert counted == {(0, "a"): 1, (0, " b"): 3, (0, " a"): 1, (2, " b"): 1, (2, " c"): 1}

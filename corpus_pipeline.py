@@ -47,8 +47,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; stages in between go to the session's checkpoint folder."""
+    shared = spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError("set a checkpoint folder that all executors share")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared}/corpus-{uuid.uuid4().hex}"
     for k, (_, stage) in enumerate(STAGES):
         docs = stage(spark, docs, sf_dir)
         if k < len(STAGES) - 1:

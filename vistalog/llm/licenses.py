@@ -20,6 +20,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vistalog.operators.components import settle
+
 #: A text with one of these speaks of a licence.
 CUES = r"(?i)licen[cs]e|copyright|public domain|permission is hereby granted|permission to use|redistribution|free software"
 #: Comments between marks, and lines that are no comment up to their end.
@@ -121,11 +123,16 @@ def scan_licenses(files: DataFrame, known: DataFrame) -> DataFrame:
     """``path, license, score, directory`` for each row of ``files`` (``path, text``).
 
     ``known`` has ``license, notice``.  ``score`` belongs to the file's own
-    notice; ``directory`` is where an inherited licence comes from.
+    notice; ``directory`` is where an inherited licence comes from.  A file
+    without a path has no result but its row.
+
+    The texts are read once: what may be a notice is stored beside its path.
     """
     above = F.regexp_replace("path", r"/?[^/]*$", "")
     named = F.coalesce(F.col("path").rlike(LICENSE_FILES), F.lit(False))
-    speaking = files.filter(F.col("text").rlike(CUES)).select("path", named.alias("named"), F.explode(_candidates(F.col("text"), named)).alias("notice"))
+    notices = F.when(F.col("text").rlike(CUES), _candidates(F.col("text"), named))
+    files = settle(files.select("path", named.alias("named"), notices.alias("notices")))
+    speaking = files.select("path", "named", F.explode("notices").alias("notice"))
     own = (
         speaking.join(matched_notices(speaking, known), "notice")
         .groupBy("path", "named")

@@ -4,7 +4,8 @@ A rolling hash over seven bytes decides where a text is cut, so an edit moves
 only the cuts near it.  Each chunk gives one character of a signature.  The
 block size is a power of two that leaves 32 to 64 chunks; the fingerprint also
 has the signature for twice that size, so texts of somewhat different length
-remain comparable.
+remain comparable.  Where no size leaves that few, as in a text of repeated
+lines, neighbouring chunks share a character, equally many all through the text.
 
 Two fingerprints are compared by the edit distance of their signatures at equal
 block sizes.  Signatures that share no run of seven characters (or the whole of
@@ -30,6 +31,8 @@ from vistalog.llm.text_arrays import EXACT, RunHashes, portions, slices, text_bu
 WINDOW_BYTES = 7
 MOST_CHUNKS = 64
 SHARED_RUN = 7
+#: Texts that one task reads in order, about.
+RANGE_BYTES = 128 << 20
 ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 
 
@@ -71,7 +74,9 @@ def _fingerprint(hashes: RunHashes, rolling: np.ndarray, begin: int) -> str:
     signatures = []
     for k in (level, level + 1):
         ends = chosen(k)
-        ends = np.append(ends[: MOST_CHUNKS - 1], len(rolling)) if len(ends) > MOST_CHUNKS else ends
+        # Too many chunks, as in a text of repeated lines: as many neighbours share each character.
+        together = -(-len(ends) // MOST_CHUNKS)
+        ends = np.append(ends[together - 1 : -1 : together], len(rolling))
         starts = np.concatenate([[0], ends[:-1]])
         chunks = hashes.of(starts + begin, ends + begin) & np.uint64(63)
         signatures.append(ALPHABET[chunks.astype(np.int64)].tobytes().decode())
@@ -147,8 +152,9 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    told = rows.agg(F.count(F.lit(1)), F.max("key")).first()
+    told = rows.agg(F.count(F.lit(1)), F.max("key"), F.sum(F.octet_length("text"))).first()
+    # As many tasks as the session gives a shuffle, and more where the texts need them.
+    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), (told[2] or 0) // RANGE_BYTES)
     every = max(1, told[0] // (8 * ranges))
     # About eight ids for each range, so that the ranges come out even.
     picked = sorted({k for k, in rows.filter(F.expr(f"pmod(xxhash64(key), {every}) = 0")).select("key").distinct().collect()}, reverse=True)

@@ -10,7 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from vistalog.llm import fingerprints, licenses, line_quality, url_filter
+from vistalog.llm import fingerprints, licenses, line_quality, minhash, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -107,3 +107,13 @@ def test_empty_tables(spark, kind):
         "urls": lambda: url_filter.judge_urls(docs, rules),
     }
     assert results[kind]().collect() == []
+
+
+def test_chance_pairs_stay_apart_from_groups(spark):
+    # 1-2-3 share two bands each, 3-4 and 4-5 one band alone, and 6, 7 and 8 one band together.
+    met = [(1, 10), (2, 10), (1, 11), (2, 11), (2, 12), (3, 12), (2, 13), (3, 13), (3, 14), (4, 14), (4, 15), (5, 15), (6, 16), (7, 16), (8, 16), (9, 17)]
+    bands = spark.createDataFrame(met * 2, "set_id bigint, key bigint")
+    groups = {}
+    for row in minhash._candidates(bands).collect():
+        groups.setdefault(row.component, []).append(row.set_id)
+    assert sorted(map(sorted, groups.values())) == [[1, 2, 3], [3, 4], [4, 5], [6, 7, 8]]

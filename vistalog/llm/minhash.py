@@ -12,7 +12,8 @@ document gets the smallest ``doc_id`` it reaches over links.
 2. **Bands.**  64 bands of 8 registers are hashed.  Texts that share a band
    are candidates: at a similarity of 0.8 a pair is missed once in 130,000
    times, and at 0.2 one pair in 6,000 comes up.  A bucket of any size costs
-   one edge per member, to its smallest member.
+   one edge per member, to its smallest member.  Pairs that met only once are
+   compared on their own, so that chance doesn't chain texts into large groups.
 3. **Estimate, then confirm.**  Within each group of candidates the share of
    equal registers, less what would agree by chance, sorts the pairs and
    drops hopeless ones.  The others are confirmed on the full shingle sets,
@@ -169,6 +170,32 @@ def _confirmed(sets: list[np.ndarray], ids: np.ndarray, side: np.ndarray | None,
     return links
 
 
+def _candidates(bands: DataFrame) -> DataFrame:
+    """``component, set_id``: groups of sets to compare, from the ``key`` of each band of each ``set_id``.
+
+    Two sets that meet in one band only, and alone there, mostly do so by
+    chance.  The larger the corpus, the more such pairs there are, and they would
+    chain unlike texts into ever larger groups; each is a group of its own.
+    """
+    # A set has a bit in each of two masks, and more than two bits mean more than two sets.  Three are taken for
+    # two once in 1,000 times; a link is missed only if its sets also share no other band, once in 10 million.
+    masks = [F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(set_id, {k}) & 63 AS int))")) for k in (0, 32)]
+    shared = (
+        bands.groupBy("key")
+        .agg(F.min("set_id").alias("a"), F.max("set_id").alias("z"), (F.greatest(*map(F.bit_count, masks)) > 2).alias("crowd"))
+        .filter("a < z")
+    )
+    edges = settle(
+        bands.join(shared, "key")
+        .filter("set_id <> a")
+        .groupBy("a", F.col("set_id").alias("b"))
+        .agg((F.max("crowd") | (F.min("key") < F.max("key"))).alias("firm"))
+    )
+    groups = connected_components(edges.filter("firm")).select("component", F.col("node").alias("set_id"))
+    pairs = edges.filter("NOT firm").select(F.xxhash64("a", "b").alias("component"), F.explode(F.array("a", "b")).alias("set_id"))
+    return groups.unionByName(pairs)
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id, text``).
 
@@ -177,10 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = settle(signatures(docs, words))
     with_words = signed.filter("n_shingles > 0 and doc_id is not null")
 
-    bands = with_words.select("set_id", F.explode("bands").alias("key"))
-    shared = bands.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("z")).filter("a < z")
-    edges = bands.join(shared, "key").select("a", F.col("set_id").alias("b")).distinct()
-    candidates = connected_components(edges).withColumnRenamed("node", "set_id")
+    candidates = _candidates(with_words.select("set_id", F.explode("bands").alias("key")))
 
     # One document stands for each set; its text is read again for the full set.
     members = (

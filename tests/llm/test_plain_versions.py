@@ -110,8 +110,8 @@ def test_empty_tables(spark, kind):
 
 
 def test_chance_pairs_stay_apart_from_groups(spark):
-    # 1-2-3 share two bands each, 3-4 and 4-5 one band alone, and 6, 7 and 8 one band together.
-    met = [(1, 10), (2, 10), (1, 11), (2, 11), (2, 12), (3, 12), (2, 13), (3, 13), (3, 14), (4, 14), (4, 15), (5, 15), (6, 16), (7, 16), (8, 16), (9, 17)]
+    # 1-2-3 share two bands each, 1-3 also one alone, 3-4 and 4-5 one band alone, and 6, 7 and 8 one band together.
+    met = [(1, 9), (3, 9), (1, 10), (2, 10), (1, 11), (2, 11), (2, 12), (3, 12), (2, 13), (3, 13), (3, 14), (4, 14), (4, 15), (5, 15), (6, 16), (7, 16), (8, 16), (9, 17)]
     bands = spark.createDataFrame(met * 2, "set_id bigint, key bigint")
     groups = {}
     for row in minhash._candidates(bands).collect():

@@ -192,7 +192,10 @@ def _candidates(bands: DataFrame) -> DataFrame:
         .agg((F.max("crowd") | (F.min("key") < F.max("key"))).alias("firm"))
     )
     groups = connected_components(edges.filter("firm")).select("component", F.col("node").alias("set_id"))
-    pairs = edges.filter("NOT firm").select(F.xxhash64("a", "b").alias("component"), F.explode(F.array("a", "b")).alias("set_id"))
+    # Pairs within a group are compared there.
+    sides = [groups.select(F.col("set_id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+    apart = edges.filter("NOT firm").join(sides[0], "a", "left").join(sides[1], "b", "left").filter("NOT coalesce(of_a = of_b, false)")
+    pairs = apart.select(F.xxhash64("a", "b").alias("component"), F.explode(F.array("a", "b")).alias("set_id"))
     return groups.unionByName(pairs)
 
 

@@ -32,6 +32,15 @@ def test_words_are_found_as_written(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_texts_are_taken_apart_once(spark, monkeypatch, sent):
+    monkeypatch.setattr(text_search, "SENT_RUNS", sent)
+    docs = spark.createDataFrame([("1", "some words"), ("2", "other words")], "id string, t string")
+    found = text_search.texts_with_words(docs, spark.createDataFrame([("words",), ("me",)], "word string"), "id", ("t",))
+    assert sorted(map(tuple, found.collect())) == [("me", "1"), ("words", "1"), ("words", "2")]
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_blocks_of_a_heavy_reader_meet(spark, monkeypatch):
     monkeypatch.setattr(readership, "BLOCK_ARTICLES", 3)
     rows = [("view", "reader", f"g{i:02}") for i in range(20)] * 2 + [("click", "other", g) for g in ("g03", "g07", "null", "")]

@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistalog.functions.kv import quote_regex
+from vistalog.operators.components import settle
 
 RUN_LENGTH = 4
+#: Up to so many different runs go to every task, so that runs nobody asked for are dropped where the texts are read.
+SENT_RUNS = 500_000
 _PADDING = "\0" * (RUN_LENGTH - 1)
 _RUNS = f"(?s)(?=(.{{{RUN_LENGTH}}}))"
 
@@ -40,8 +43,12 @@ def texts_with_words(docs: DataFrame, words: DataFrame, key: str, fields: Sequen
     """
     short = F.length("word") < RUN_LENGTH
     in_word = F.when(short, F.array("word")).otherwise(F.regexp_extract_all("word", F.lit(_RUNS), F.lit(1)))
-    asked = words.select("word", F.explode(F.array_distinct(in_word)).alias("run"))
-    held = docs.select(key, F.explode(_runs_of_text(fields)).alias("run")).join(asked.select("run").distinct(), "run", "left_semi")
+    asked = settle(words.select("word", F.explode(F.array_distinct(in_word)).alias("run")))
+    runs = asked.select("run").distinct()
+    if runs.count() <= SENT_RUNS:
+        runs = F.broadcast(runs)
+    # Taking texts apart is most of the work and its rows are needed twice.
+    held = settle(docs.select(key, F.explode(_runs_of_text(fields)).alias("run")).join(runs, "run", "left_semi"))
     texts = held.groupBy("run").agg(F.count(F.lit(1)).alias("texts"))
 
     rarest = Window.partitionBy("word").orderBy(F.coalesce("texts", F.lit(0)), "run")

@@ -67,15 +67,26 @@ def parse_log_table(
     return with_pairs.selectExpr(*[f"`{n}`" for n in names], *exprs)
 
 
+def in_day_folders(table: DataFrame) -> DataFrame:
+    """The parsed table as it is stored by ``event_date``: NULL where that is not ``yyyy-MM-dd``.
+
+    Odd server times, such as epoch seconds, begin with nearly as many texts as there are
+    lines, and each would be a folder.  They share one; ``server_time`` holds the whole text.
+    """
+    is_day = F.col("event_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
+    return table.withColumn("event_date", F.when(is_day, F.col("event_date")))
+
+
 def write_log_table(table: DataFrame, out_dir: str, mode: str = "append") -> None:
-    """Store the parsed table partitioned by ``event_date``.
+    """Store the parsed table partitioned by ``event_date`` (see :func:`in_day_folders`).
 
     No shuffle: each task sorts its rows by day and writes one file per day it
     holds.  Collected logs are roughly in time order, so a task touches few
     days, and a very busy day is still written by many tasks.
     """
     (
-        table.sortWithinPartitions("event_date")
+        in_day_folders(table)
+        .sortWithinPartitions("event_date")
         .write.mode(mode)
         .partitionBy("event_date")
         .parquet(out_dir)

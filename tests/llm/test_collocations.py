@@ -81,6 +81,18 @@ def test_phrases_with_one_fingerprint_are_told_apart():
     assert sorted(zip(keys[firsts], said[firsts], counts, strict=True)) == [(7, 0, 4), (7, 1, 2), (7, 2, 1), (9, 2, 2)]
 
 
+def test_only_fingerprints_and_weights_are_shuffled(spark, rows):
+    texts = collocations._texts(spark.createDataFrame(rows, DOCS))
+    assert collocations.frequent_fingerprints(texts, 48, 12, [1]).columns == ["fingerprint", "weight"]
+
+
+def test_phrases_that_only_copies_hold(spark):
+    """Copies of a text have one hash, so they write all of a phrase's rows or none."""
+    rows = [(i, "".join(f"made{k} up{k} words{k} " for k in range(40)), "en", "p", 1) for i in range(200)]
+    found = collocations.collocations(spark.createDataFrame(rows, DOCS), least=150, top=500)
+    assert sorted(tuple(r) for r in found.collect()) == by_hand(rows, 150, 500)
+
+
 def test_scores_past_64_bits(spark):
     big = spark.range(1).selectExpr("4000000000000L AS a", "90000000000000L AS n", "5000000000000L AS l", "7000000000000L AS r")
     assert big.selectExpr(collocations.SCORE).first()[0] == 1000 * 4000000000000 * 90000000000000 // 35000000000000000000000000

@@ -11,12 +11,12 @@ are, so words are counted first, then pairs, then the rest.  What was frequent s
 far goes to the tasks as a filter of fixed size (:data:`FILTER_BITS`), which may
 let others pass as well; that costs a little work and changes no result.
 
-With each fingerprint travels a pointer to the texts where it was
-seen: one of 128 groups.  In the last pass only texts of that group write out the
-phrase, so frequent phrases become text once and others never.  What is added up
-for each occurrence is not 1 but a weight that follows from the words.  A sum that
+In the last pass frequent phrases become text and others never.  A phrase is
+written by the texts whose own hash begins like its fingerprint, in more bits the more
+frequent it is: by a handful of texts, whatever the number that hold it.  What is added
+up for each occurrence is not 1 but a weight that follows from the words.  A sum that
 the phrase's own weight does not divide shows that two phrases share a
-fingerprint, and those are counted again by their texts.
+fingerprint.  Those are counted again by their texts, as are phrases that no text wrote.
 
 Defined results: a null text is empty; a null language is ``und``; repeated
 rows count again; a table without frequent phrases gives no rows.
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistalog.llm.text_arrays import WHITE, joined, mix, portions, slices, text_buffers, words_of
@@ -43,8 +43,10 @@ FILTER_BITS, SET_BITS = 1 << 26, 3
 BITMAP_BITS = 32768  # of each row that bitmap_construct_agg makes
 #: Each occurrence weighs this much and up to as much again.
 WEIGHT = 1 << 20
-#: Text groups; a pointer is spread over a fingerprint's bytes.
-GROUPS, SPREAD = 128, 0x0101010101010101
+#: A phrase is written by about one in ``2 ** share`` of its texts, at least four on average, as far as this share.
+LAST_SHARE, WRITERS = 15, 4
+#: Spreads a share over a fingerprint's bytes.
+SPREAD = 0x0101010101010101
 #: Bytes of text whose phrases are found together.
 SLICE_BYTES = 4 << 20
 #: Phrases of a task that are summed up before it hands them on.
@@ -68,7 +70,7 @@ class Phrases:
     places: np.ndarray  # equal for two words of the same piece
     owners: np.ndarray  # the text of each word
     languages: np.ndarray  # a code for each text's language
-    groups: np.ndarray  # of each text, by its content
+    texts: np.ndarray  # a hash of each text
     width: int  # bits of a fingerprint
 
     @classmethod
@@ -77,8 +79,8 @@ class Phrases:
         owners = np.repeat(np.arange(len(languages)), np.diff(found.first))
         places = np.cumsum(BREAKS[found.data])[found.starts] + owners if len(owners) else owners
         edges = offsets - offsets[0]
-        groups = found.runs.of(edges[:-1], edges[1:]) % np.uint64(GROUPS)
-        return cls(found.data, found.ends - found.starts, found.hashes, places, owners, languages, groups, width)
+        texts = mix(found.runs.of(edges[:-1], edges[1:]))
+        return cls(found.data, found.ends - found.starts, found.hashes, places, owners, languages, texts, width)
 
     def within(self, size: int) -> np.ndarray:
         """First words of all phrases of ``size`` words."""
@@ -86,9 +88,13 @@ class Phrases:
         return np.flatnonzero(self.places[:last] == self.places[size - 1 :][:last])
 
     def fingerprints(self, size: int) -> np.ndarray:
-        """A fingerprint of ``size`` words and their language, for each first word."""
+        """A fingerprint of ``size`` words and their language, for each first word.
+
+        It fills the upper bits, next to the weight that follows it in a row: so the two compress best.
+        """
         whole = mix(joined(self.hashes, size) + self.languages[self.owners] * np.uint64(2 * size + 1))
-        return whole >> np.uint64(64 - self.width)
+        unused = np.uint64(64 - self.width)
+        return whole >> unused << unused
 
     def weights(self, at: np.ndarray, size: int) -> np.ndarray:
         """A number that follows from ``size`` words and their language, but not from the fingerprint."""
@@ -106,18 +112,23 @@ class Phrases:
         return found.indices.to_numpy(), found.dictionary.to_pylist()
 
 
+def _shifts() -> list[int]:
+    """Where the bits of a fingerprint begin that choose each of its places in the filter."""
+    return [38 - 11 * k for k in range(SET_BITS)]
+
+
 def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter."""
     found = np.ones(len(keys), dtype=bool)
-    for k in range(SET_BITS):
-        at = (keys >> np.uint64(19 * k)) % np.uint64(len(bits) * 8)
+    for shift in _shifts():
+        at = (keys >> np.uint64(shift)) % np.uint64(len(bits) * 8)
         found &= (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
     return found
 
 
 def make_filter(keys: DataFrame) -> np.ndarray:
     """A filter of all values of ``key``; its size does not depend on their number."""
-    places = [F.pmod(F.shiftrightunsigned("key", 19 * k), F.lit(FILTER_BITS)) for k in range(SET_BITS)]
+    places = [F.pmod(F.shiftrightunsigned("key", shift), F.lit(FILTER_BITS)) for shift in _shifts()]
     maps = (
         keys.select(F.explode(F.array(*places)).alias("at"))
         .groupBy(F.floor(F.col("at") / BITMAP_BITS).alias("part"))
@@ -155,7 +166,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 def frequent_fingerprints(
     texts: DataFrame, width: int, least: int, sizes: Sequence[int], part: int = 0, bits: np.ndarray | None = None
 ) -> DataFrame:
-    """``fingerprint, weight, text_group`` of all phrases found ``least`` times or more, and of some others.
+    """``fingerprint, weight`` of all phrases found ``least`` times or more, and of some others.
 
     They have one of ``sizes`` words, and all their parts of ``part`` words pass the filter.
     """
@@ -168,18 +179,26 @@ def frequent_fingerprints(
                 for k in range(size - part + 1 if part else 0):
                     at = at[frequent[at + k]]
                 places, keys = pd.factorize(phrases.fingerprints(size)[at])
-                groups = phrases.groups[phrases.owners[at[_firsts(places, len(keys))]]]
                 weights = np.bincount(places, phrases.weights(at, size), len(keys))
-                columns = [keys.view(np.int64), weights.astype(np.int64), groups.astype(np.int8)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["fingerprint", "weight", "text_group"])
+                columns = [keys.view(np.int64), weights.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["fingerprint", "weight"])
 
-    counted = texts.mapInArrow(count, "fingerprint bigint, weight bigint, text_group tinyint")
-    summed = counted.groupBy("fingerprint").agg(F.sum("weight").alias("weight"), F.min("text_group").alias("text_group"))
+    counted = texts.mapInArrow(count, "fingerprint bigint, weight bigint")
+    summed = counted.groupBy("fingerprint").agg(F.sum("weight").alias("weight"))
     return settle(summed.filter(F.col("weight") >= least * WEIGHT))
 
 
-def written_phrases(texts: DataFrame, width: int, bits: np.ndarray) -> DataFrame:
-    """``fingerprint, lang, phrase, amount``: the weight of phrases that the filter points to, and all words as ``''``."""
+def _share(weight: Column) -> Column:
+    """How many leading bits a text's hash must have in common with a phrase of this summed weight to write it."""
+    return F.least(F.greatest(F.floor(F.log2(weight / (2 * WRITERS * WEIGHT))), F.lit(0)), F.lit(LAST_SHARE))
+
+
+def written_phrases(texts: DataFrame, width: int, least: int, bits: np.ndarray) -> DataFrame:
+    """``fingerprint, lang, phrase, amount``: the weight of phrases that a few of their texts write, and all words as ``''``.
+
+    The filter holds the fingerprints and shares of phrases found ``least`` times or more.
+    """
+    first_share = min(max(least // (2 * WRITERS), 1).bit_length() - 1, LAST_SHARE)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases, names in _slices(batches, width):
@@ -189,7 +208,12 @@ def written_phrases(texts: DataFrame, width: int, bits: np.ndarray) -> DataFrame
             rows = [(0, lang, b"", int(n)) for lang, n in zip(langs, totals, strict=True)]
             for size in range(1, LONGEST + 1):
                 at, keys = phrases.within(size), phrases.fingerprints(size)
-                at = at[passes(bits, keys[at] ^ (phrases.groups[phrases.owners[at]] * np.uint64(SPREAD)))]
+                chosen = []
+                for share in range(first_share, LAST_SHARE + 1):
+                    unlike = phrases.texts[phrases.owners[at]] ^ keys[at]
+                    at = at[unlike >> np.uint64(63 - share) < 2]
+                    chosen.append(at[passes(bits, keys[at] ^ np.uint64(share * SPREAD))])
+                at = np.concatenate(chosen)
                 spoken = codes[phrases.owners[at]]
                 at = at[_by_text([spoken, *[ids[at + k] for k in range(size)]], keys[at])[0]]
                 said = [b" ".join([known[i] for i in ids[a : a + size]]) for a in at.tolist()]
@@ -259,17 +283,18 @@ def frequent_phrases(docs: DataFrame, least: int, width: int = 48) -> DataFrame:
     pairs = frequent_fingerprints(texts, width, least, [2], 1, make_filter(words.select(key)))
     longer = frequent_fingerprints(texts, width, least, range(3, LONGEST + 1), 2, make_filter(pairs.select(key)))
     counts = words.unionByName(pairs).unionByName(longer)
-    pointers = counts.select(F.col("fingerprint").bitwiseXOR(F.col("text_group") * F.lit(SPREAD)).alias("key"))
+    shares = counts.select(F.col("fingerprint").bitwiseXOR(_share(F.col("weight")) * F.lit(SPREAD)).alias("key"))
 
-    written = settle(written_phrases(texts, width, make_filter(pointers)))
+    written = settle(written_phrases(texts, width, least, make_filter(shares)))
     totals = written.filter("phrase = ''").groupBy("lang", "phrase").agg(F.sum("amount").alias("n"))
     texts_of = F.count(F.lit(1)).over(Window.partitionBy("fingerprint"))
     phrases = written.filter("phrase <> ''").distinct().join(counts, "fingerprint").withColumn("texts", texts_of)
-    alone = (F.col("texts") == 1) & (F.col("weight") % F.col("amount") == 0)
-    found = totals.unionByName(phrases.filter(alone).selectExpr("lang", "phrase", "weight div amount AS n"))
-    shared = settle(phrases.filter(~alone).select(key).distinct())
-    if not shared.isEmpty():
-        found = found.unionByName(counted_by_text(texts, width, make_filter(shared))).distinct()
+    alone = phrases.filter("texts = 1 AND weight % amount = 0")
+    alone = settle(alone.selectExpr("fingerprint", "lang", "phrase", "weight div amount AS n"))
+    found = totals.unionByName(alone.drop("fingerprint"))
+    others = settle(counts.join(alone, "fingerprint", "left_anti").select(key))
+    if not others.isEmpty():
+        found = found.unionByName(counted_by_text(texts, width, make_filter(others))).distinct()
     return found.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

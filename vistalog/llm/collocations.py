@@ -103,13 +103,22 @@ class Phrases:
             code = code * np.uint64(3) + (self.hashes[at + k] >> np.uint64(7))
         return WEIGHT + (mix(code) % np.uint64(WEIGHT)).astype(np.int64)
 
-    def words(self) -> tuple[np.ndarray, list[bytes]]:
-        """A number for each word, and the lower-case word that each number stands for."""
-        letters = _LOWER[self.data[~(WHITE | BREAKS)[self.data]]]
-        edges = np.concatenate([[0], np.cumsum(self.lengths)]).astype(np.int64)
+    def words(self, chosen: dict[int, np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each word of the chosen phrases, and the lower-case word that each number stands for.
+
+        ``chosen`` holds the first words of phrases by their size.
+        """
+        used = np.zeros(len(self.lengths), dtype=bool)
+        for size, at in chosen.items():
+            for k in range(size):
+                used[at + k] = True
+        letters = _LOWER[self.data[~(WHITE | BREAKS)[self.data]][np.repeat(used, self.lengths)]]
+        edges = np.concatenate([[0], np.cumsum(self.lengths[used])]).astype(np.int64)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
-        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.lengths), buffers).dictionary_encode()
-        return found.indices.to_numpy(), found.dictionary.to_pylist()
+        found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+        ids = np.zeros(len(used), dtype=np.int64)
+        ids[used] = found.indices.to_numpy()
+        return ids, found.dictionary.to_pylist()
 
 
 def _shifts() -> list[int]:
@@ -202,23 +211,27 @@ def written_phrases(texts: DataFrame, width: int, least: int, bits: np.ndarray)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases, names in _slices(batches, width):
-            ids, known = phrases.words()
             codes, langs = pd.factorize(names)
             totals = np.bincount(codes, np.bincount(phrases.owners, minlength=len(names)), len(langs))
             rows = [(0, lang, b"", int(n)) for lang, n in zip(langs, totals, strict=True)]
+            chosen, prints = {}, {}
             for size in range(1, LONGEST + 1):
                 at, keys = phrases.within(size), phrases.fingerprints(size)
-                chosen = []
+                found = []
                 for share in range(first_share, LAST_SHARE + 1):
                     unlike = phrases.texts[phrases.owners[at]] ^ keys[at]
                     at = at[unlike >> np.uint64(63 - share) < 2]
-                    chosen.append(at[passes(bits, keys[at] ^ np.uint64(share * SPREAD))])
-                at = np.concatenate(chosen)
+                    found.append(at[passes(bits, keys[at] ^ np.uint64(share * SPREAD))])
+                chosen[size] = np.concatenate(found)
+                prints[size] = keys[chosen[size]]
+            ids, known = phrases.words(chosen)
+            for size, at in chosen.items():
                 spoken = codes[phrases.owners[at]]
-                at = at[_by_text([spoken, *[ids[at + k] for k in range(size)]], keys[at])[0]]
+                firsts = _by_text([spoken, *[ids[at + k] for k in range(size)]], prints[size])[0]
+                at, keys = at[firsts], prints[size][firsts]
                 said = [b" ".join([known[i] for i in ids[a : a + size]]) for a in at.tolist()]
                 lang = langs[codes[phrases.owners[at]]]
-                rows += zip(keys[at].view(np.int64).tolist(), lang, said, phrases.weights(at, size).tolist(), strict=True)
+                rows += zip(keys.view(np.int64).tolist(), lang, said, phrases.weights(at, size).tolist(), strict=True)
             columns = zip(*rows, strict=True)
             types = [pa.int64(), pa.string(), pa.binary(), pa.int64()]
             found = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
@@ -257,13 +270,16 @@ def counted_by_text(texts: DataFrame, width: int, bits: np.ndarray) -> DataFrame
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Counter()
         for phrases, names in _slices(batches, width):
-            ids, known = phrases.words()
             codes, langs = pd.factorize(names)
+            chosen, prints = {}, {}
             for size in range(1, LONGEST + 1):
                 at, keys = phrases.within(size), phrases.fingerprints(size)
-                at = at[passes(bits, keys[at])]
+                chosen[size] = at[passes(bits, keys[at])]
+                prints[size] = keys[chosen[size]]
+            ids, known = phrases.words(chosen)
+            for size, at in chosen.items():
                 spoken = codes[phrases.owners[at]]
-                firsts, counts = _by_text([spoken, *[ids[at + k] for k in range(size)]], keys[at])
+                firsts, counts = _by_text([spoken, *[ids[at + k] for k in range(size)]], prints[size])
                 words = np.stack([ids[at[firsts] + k] for k in range(size)], axis=1).tolist()
                 for lang, said, n in zip(langs[spoken[firsts]], words, counts.tolist(), strict=True):
                     held[lang, b" ".join([known[i] for i in said])] += n

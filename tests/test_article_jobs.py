@@ -123,6 +123,25 @@ def test_near_duplicate_clusters_chain_copies_and_short_texts(spark):
     assert "g5" not in got and "g6" not in got
 
 
+def test_shingles_of_one_article_alone_are_not_kept(spark, monkeypatch):
+    from vistalog.operators import near_duplicates
+
+    # Made-up bodies: two near copies, one that shares half its words with them, one like no other.
+    base = [f"w{i}" for i in range(40)]
+    bodies = {"a": base, "b": [*base[:-1], "x"], "half": base[:20] + [f"h{i}" for i in range(20)], "own": [f"o{i}" for i in range(40)]}
+    kept = []
+
+    def settle(df):
+        kept.append(df.persist())
+        return kept[-1]
+
+    monkeypatch.setattr(near_duplicates, "settle", settle)
+    docs = spark.createDataFrame([(gid, " ".join(words)) for gid, words in bodies.items()], "gid string, content string")
+    found = near_duplicates.near_duplicate_clusters(docs).collect()
+    assert sorted(map(tuple, found)) == [("a", "a", 2), ("b", "a", 2)]
+    assert {row.rep for row in kept[0].collect()} == {"a", "b"}
+
+
 def test_snapshot_upsert_entry_point_batches_in_any_order(spark, scratch, sf001):
     import os
 

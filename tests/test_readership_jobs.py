@@ -64,6 +64,22 @@ def test_a_line_belongs_to_the_version_of_its_moment(spark):
     assert found == {("g", midnight): (1, 0, 1), ("g", midnight + 1000): (2, 0, 2), ("old", 5): (4, 0, 3)}
 
 
+def test_a_story_reads_stored_versions_once_for_its_publishers(spark, sf001):
+    plan = readership_jobs.story_reach_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("news_source") and plan.count("Relation [_id") == 1 and plan.count("Relation [") == 2
+
+
+def test_first_publisher_of_odd_versions(spark):
+    cols = "_id string, gid string, update_time string, news_source string"
+    rows = [("1", "a", "9", "old"), ("2", "a", "12", "new"), ("3", "b", "10", "x"), ("4", "c", "bad", None), ("5", "d", None, "x"), ("6", None, "1", "y"), ("1", "a", "9", "old")]
+    snapshot = articles.latest_versions(spark.createDataFrame(rows, cols), first_time=readership.first_update_time())
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c"), ("d", "c"), ("gone", "c")], "gid string, cluster_id string")
+    reads = [("view", "m", "a"), ("click", "m", "b"), ("view", None, "b"), ("view", "m", None), ("search", "m", "a")]
+    events = spark.createDataFrame(reads, "action string, mid string, gid string")
+    found = sorted(map(tuple, readership.story_reach(events, clusters, snapshot).collect()))
+    assert found == [("a", 2, 2, "a", "new", 2, 1, 1), ("c", 3, 1, None, None, 0, 0, 0)]
+
+
 def test_long_watch_lists_are_searched_together(spark):
     words = [f"word{i}x" for i in range(10_000)] + ["wor", "a\nb", "Übung", "x#y", "c.t"]
     texts = ["word9999x!", "word9999", "a\nb", "übung", "Übungen", "x#y", "cat", "c", None, "two w", "w ord"]

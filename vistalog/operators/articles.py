@@ -182,10 +182,11 @@ def version_rank(update_time: Column, doc_id: Column) -> Column:
     )
 
 
-def latest_versions(docs: DataFrame) -> DataFrame:
+def latest_versions(docs: DataFrame, **over_all: Column) -> DataFrame:
     """The latest stored version of each non-NULL gid, with the article columns that ``docs`` has.
 
-    ``gid``, ``_id`` and ``update_time`` must be among them.
+    ``gid``, ``_id`` and ``update_time`` must be among them.  ``over_all`` are
+    aggregates over all versions of a gid, added as columns of those names.
 
     ``max`` over ``(rank, document)`` is associative, commutative and
     idempotent, so the result is the same for any order or batching of the
@@ -198,8 +199,8 @@ def latest_versions(docs: DataFrame) -> DataFrame:
     return (
         docs.filter(F.col("gid").isNotNull())
         .groupBy("gid")
-        .agg(best.alias("b"))
-        .select(*[F.col(f"b.d.{c}").alias(c) for c in ["gid", *(c for c in columns if c != "gid")]])
+        .agg(best.alias("b"), *[total.alias(name) for name, total in over_all.items()])
+        .select(*[F.col(f"b.d.{c}").alias(c) for c in ["gid", *(c for c in columns if c != "gid")]], *over_all)
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistalog.functions.kv import strict_server_timestamp
@@ -113,24 +113,23 @@ def article_version_views(events: DataFrame, docs: DataFrame, days: Sequence[str
     return versions.select("gid", "version_time").join(counts, ["gid", "version_time"], "left").fillna(0, ["views", "clicks", "visitors"])
 
 
-def story_reach(events: DataFrame, clusters: DataFrame, docs: DataFrame, snapshot: DataFrame) -> DataFrame:
+def first_update_time() -> Column:
+    """The smallest readable ``update_time`` of a group of stored versions, in epoch milliseconds."""
+    readable = F.col("update_time").rlike("^[0-9]+\\z")
+    return F.min(F.when(readable, F.col("update_time").cast("decimal(38,0)")))
+
+
+def story_reach(events: DataFrame, clusters: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Readership of each story over all its copies, and who published it first.
 
-    ``clusters`` holds ``gid, cluster_id``, ``docs`` all stored versions and
-    ``snapshot`` the current ones with their ``news_source``.  The first copy is
-    that with the smallest readable update time, then the smallest id.
+    ``clusters`` holds ``gid, cluster_id``, ``snapshot`` the current articles with
+    their ``news_source`` and, as ``first_time``, the :func:`first_update_time` of
+    all their versions.  The first copy is that with the smallest such time, then
+    the smallest id.
     """
     copies = clusters.select("gid", "cluster_id")
-    readable = F.col("update_time").rlike("^[0-9]+\\z")
-    first = (
-        docs.select("gid", F.when(readable, F.col("update_time").cast("decimal(38,0)")).alias("time"))
-        .filter("time IS NOT NULL")
-        .groupBy("gid")
-        .agg(F.min("time").alias("time"))
-    )
     published = (
-        copies.join(snapshot.select("gid", "news_source"), "gid", "left")
-        .join(first, "gid", "left")
+        copies.join(snapshot.select("gid", "news_source", F.col("first_time").alias("time")), "gid", "left")
         .groupBy("cluster_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),

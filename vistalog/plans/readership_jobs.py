@@ -47,7 +47,8 @@ def story_reach_job(spark: SparkSession, root: str) -> DataFrame:
     """Readership of each story over all its reposted copies."""
     docs = read_articles_table(spark, root, ("_id", "gid", "update_time", "news_source"))
     clusters = article_jobs.near_duplicate_article_clusters_job(spark, root)
-    return readership.story_reach(_events(spark, root, "mid", "gid"), clusters, docs, articles.latest_versions(docs))
+    snapshot = articles.latest_versions(docs, first_time=readership.first_update_time())
+    return readership.story_reach(_events(spark, root, "mid", "gid"), clusters, snapshot)
 
 
 _READS = "action IN ('view', 'click') AND gid NOT IN ('', 'null')"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pytest
@@ -50,6 +51,24 @@ def test_blocks_of_a_heavy_reader_meet(spark, monkeypatch):
     assert [r.related_gid for r in found if r.gid == "g00"] == ["g01", "g02"]
 
 
+def test_equally_related_articles_stand_in_text_order(spark):
+    ids = ["10", "9", "B", "a", "é", "漢", " "]
+    rows = [("view", mid, gid) for mid in ("x", "y") for gid in ids] * 2 + [("view", None, "a"), ("view", "x", None), ("view", "", "9"), ("view", "x", "null")]
+    found = readership.co_viewed_articles(spark.createDataFrame(rows, "action string, mid string, gid string"), k=3).collect()
+    expected = {(gid, rank, other, 2) for gid in ids for rank, other in enumerate(sorted(set(ids) - {gid})[:3], 1)}
+    assert {tuple(row) for row in found} == expected and len(found) == len(expected)
+    assert readership.co_viewed_articles(spark.createDataFrame([], "action string, mid string, gid string")).count() == 0
+
+
+def test_pairs_of_articles_are_numbers_in_sized_tasks(spark, monkeypatch):
+    monkeypatch.setattr(readership, "TASK_PAIRS", 2)
+    events = spark.range(60).selectExpr("'view' AS action", "'m' AS mid", "concat('g', id) AS gid")
+    plan = readership.co_viewed_articles(events)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[a#\d+L, b#\d+L\]", plan)
+    assert re.search(r"RepartitionByExpression \[mid#\d+, block#\d+L\], 900\b", plan)
+    assert "concat(g" not in plan
+
+
 def test_a_line_belongs_to_the_version_of_its_moment(spark):
     midnight = 1748908800000  # 2025-06-03 00:00:00
     docs = spark.createDataFrame(

co_viewed_articles: pair articles by number in tasks sized by their pairs

Symptom: co_viewed_articles spilled while counting and ranking pairs of articles.
Evidence: By Spark's event log, over ten times the events of 0.09 GB (6 cores, 2 GB heap), 7 tasks made 54 million pairs of text ids and held up to 847 MB each. The log was also read and parsed twice, as the filters of its two uses differed.
Fix: Keep the distinct reads, number the articles in the order of their ids, and count and rank pairs of numbers; ids return for the chosen rows only. The number of tasks that make pairs follows the number of pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1275 -> 1097 s, shuffle 3.34 -> 1.62 GB, spill 0.05 -> 0.00 GB, read 1.48 -> 0.74 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 906 -> 1141 MB; at 6 GB of input CPU 7727 -> 4490 s, shuffle 29.26 -> 12.76 GB, spill 8.63 -> 0.00 GB, read 8.88 -> 4.44 GB, longest task 75 -> 39 s, peak JVM execution memory of a task 1913 -> 1208 MB; with hot keys, at 1 GB of input CPU 1398 -> 1054 s, shuffle 3.34 -> 1.62 GB, spill 0.05 -> 0.00 GB, read 1.48 -> 0.74 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 906 -> 1141 MB.

@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vistalog.functions.kv import strict_server_timestamp
+from vistalog.operators.components import settle
 from vistalog.operators.visits import SHARED_VISITOR
 
 #: Articles of one reader that a task pairs with all the others.
 BLOCK_ARTICLES = 1000
+#: Pairs of articles that a task makes, about; it holds each distinct one.
+TASK_PAIRS = 1_000_000
 
 
 def article_reads(events: DataFrame) -> DataFrame:
@@ -45,27 +48,45 @@ def co_viewed_articles(events: DataFrame, k: int = 10) -> DataFrame:
 
     Ties go to the smaller id.  A reader of many articles gives pairs in
     proportion to their square, so such a reader is split into blocks, and each
-    block meets all of the reader's articles in a task of its own.
+    block meets all of the reader's articles in a task of its own.  There are many
+    more pairs than reads, so pairs hold numbers in the order of the ids, and the
+    number of tasks that make them follows the number of pairs.
     """
-    read = (
+    read = settle(
         article_reads(events)
         .filter((F.col("mid") != "") & (F.col("mid") != SHARED_VISITOR))
         .select("mid", "gid")
         .distinct()
     )
-    sizes = read.groupBy("mid").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ARTICLES).alias("blocks")).filter("blocks > 1")
-    sized = read.join(sizes, "mid", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("bigint")))
-    ones = sized.select("mid", F.expr("pmod(xxhash64(gid), blocks)").alias("block"), F.col("gid").alias("a"))
-    others = sized.select("mid", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.col("gid").alias("b"))
+    numbers = settle(read.select("gid").distinct().sort("gid").select("gid", F.monotonically_increasing_id().alias("number")))
+    articles = F.count(F.lit(1))
+    readers = read.groupBy("mid").agg(articles.alias("articles"), F.ceil(articles / BLOCK_ARTICLES).alias("blocks"))
+    pairs = readers.agg(F.sum(F.col("articles") * F.col("articles") / 2)).first()[0] or 0
+    tasks = max(int(pairs // TASK_PAIRS), read.sparkSession.sparkContext.defaultParallelism)
+
+    sizes = readers.filter("blocks > 1").select("mid", "blocks")
+    sized = (
+        read.join(numbers, "gid")
+        .join(sizes, "mid", "left")
+        .select("mid", "number", F.coalesce("blocks", F.lit(1).cast("bigint")).alias("blocks"))
+    )
+    ones = sized.select("mid", F.expr("pmod(xxhash64(number), blocks)").alias("block"), F.col("number").alias("a"))
+    others = sized.select("mid", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"), F.col("number").alias("b"))
     shared = (
-        ones.join(others, ["mid", "block"]).filter("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+        ones.repartition(tasks, "mid", "block")
+        .join(others, ["mid", "block"])
+        .filter("a < b")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared"))
     )
-    both = F.array(*[F.struct(F.col(x).alias("gid"), F.col(y).alias("related_gid")) for x, y in ("ab", "ba")])
-    best = Window.partitionBy("gid").orderBy(F.desc("shared"), "related_gid")
+    both = F.array(*[F.struct(F.col(x).alias("one"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
+    best = Window.partitionBy("one").orderBy(F.desc("shared"), "other")
     return (
         shared.select(F.inline(both), "shared")
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)
+        .join(numbers.select("gid", F.col("number").alias("one")), "one")
+        .join(numbers.select(F.col("gid").alias("related_gid"), F.col("number").alias("other")), "other")
         .select("gid", "rank", "related_gid", "shared")
     )
 
